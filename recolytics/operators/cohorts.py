@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import at_time, floor_weeks, weight_sum
-from recolytics.operators.common import broadcast_if_bounded, one_row, with_position
+from recolytics.operators.common import broadcast_if_bounded, materialize, one_row, with_position
 
 LOG_ORDER = ("time_stamp", "user_id", "event_id", "action_type", "num_of_people", "total_price")
 
@@ -176,9 +176,11 @@ def pair_grid(users: DataFrame, items: DataFrame) -> DataFrame:
     """Every pairing of the distinct users with the distinct items.
 
     The rows to be scored are this product by definition. The item side is
-    broadcast after its size is checked, so the grid keeps the hash partitioning
-    of the user side and later per-user windows need no further shuffle.
+    written out once, counted from its files, and broadcast only when within
+    the bound, so the grid keeps the hash partitioning of the user side and
+    later per-user windows need no further shuffle. Above the bound Spark
+    pairs the two sides partition by partition instead.
     """
     u = users.select("user_id").distinct()
-    i = broadcast_if_bounded(items.select("event_id").distinct())
-    return u.crossJoin(i)
+    i = materialize(items.select("event_id").distinct(), "grid_items")
+    return u.crossJoin(broadcast_if_bounded(i))

@@ -30,10 +30,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "recolytics", *parts, uuid.uuid4().hex])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint` write under the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the shared work area and read it back.
+
+    Cuts the lineage (a lost executor recomputes from these files, not from
+    the raw log) and lets later steps reuse the rows without recomputing them.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, *(parts or ("table",)))
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_bounded(df: DataFrame, max_rows: int = settings.MAX_BROADCAST_ROWS) -> bool:
@@ -59,26 +65,25 @@ def with_position(
 ) -> DataFrame:
     """Number the rows 1..n in the given order without sending them all to one task.
 
-    The rows are range-partitioned and sorted on the order keys, each row gets
-    its index within its partition, and the result is checkpointed so that the
-    partition contents stay fixed. A running sum over the per-partition counts
+    The rows are range-partitioned and sorted on the order keys, and each row
+    gets its partition number and its index within the partition; these are
+    written out with the rows, so they stay fixed. A running sum over the per-partition counts
     (one small row per partition, broadcast) then turns local indices into
     global positions. Range partitioning splits a heavy key range across many
     partitions, so a hot day or user does not end up in one task.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    local = (
+    local = materialize(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_index",
             F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33),
-        )
-        .checkpoint(eager=True)
+        ),
+        "positions",
     )
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

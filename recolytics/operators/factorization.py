@@ -184,19 +184,51 @@ def solve_side(
         *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(size)],
         F.count(F.lit(1)).alias("_n"),
     )
-    solved = sums.select(
-        key,
-        _solver(rank)(
-            F.array(*[F.col(f"_g{i}_{j}") for i, j in pairs]),
-            F.array(*[F.col(f"_r{i}") for i in range(size)]),
-            (F.lit(penalty) * F.col("_n") + F.lit(damping)).cast("double"),
-        ).alias("_x"),
-    )
-    return solved.select(
-        F.col(key).alias("id"), F.col("_x")[0].alias("bias"), F.slice("_x", 2, rank).alias("factors")
+    gram = {(i, j): F.col(f"_g{i}_{j}") for i, j in pairs}
+    gram.update({(j, i): v for (i, j), v in list(gram.items())})
+    diag = F.lit(penalty) * F.col("_n") + F.lit(damping)
+    rhs = [F.col(f"_r{i}") for i in range(size)]
+    if size <= CLOSED_FORM_MAX_SIZE:
+        a = [[gram[(i, j)] + (diag if i == j else F.lit(0.0)) for j in range(size)] for i in range(size)]
+        x = F.array(*cramer(a, rhs))
+    else:
+        x = _solver(rank)(
+            F.array(*[F.col(f"_g{i}_{j}") for i, j in pairs]), F.array(*rhs), diag.cast("double")
+        )
+    return sums.select(
+        F.col(key).alias("id"), x[0].alias("bias"), F.slice(x, 2, rank).alias("factors")
     )
 
 
+# Systems up to this size are solved by Cramer's rule in Spark expressions;
+# larger ones by a batched NumPy solve in a pandas UDF.
+CLOSED_FORM_MAX_SIZE = 3
+
+
+def _det(m: list[list[Column]]) -> Column:
+    n = len(m)
+    if n == 1:
+        return m[0][0]
+    if n == 2:
+        return m[0][0] * m[1][1] - m[0][1] * m[1][0]
+    total = None
+    for j in range(n):
+        minor = [row[:j] + row[j + 1:] for row in m[1:]]
+        term = m[0][j] * _det(minor)
+        total = term if total is None else (total + term if j % 2 == 0 else total - term)
+    return total
+
+
+def cramer(a: list[list[Column]], b: list[Column]) -> list[Column]:
+    """Solution of a small linear system a x = b, each entry a Spark expression."""
+    det = _det(a)
+    out = []
+    for i in range(len(b)):
+        replaced = [[b[r] if c == i else a[r][c] for c in range(len(b))] for r in range(len(b))]
+        out.append(_det(replaced) / det)
+    return out
+
+
 class PassStore:
     """Factor tables of each completed pass, kept as parquet under one folder.
 
@@ -211,11 +243,23 @@ class PassStore:
     def _dir(self, k: int) -> str:
         return f"{self.root}/pass={k:04d}"
 
-    def save(self, k: int, users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        users.write.mode("overwrite").parquet(self._dir(k) + "/users")
-        items.write.mode("overwrite").parquet(self._dir(k) + "/items")
-        self.spark.createDataFrame([(k,)], "pass int").write.mode("overwrite").parquet(self._dir(k) + "/complete")
-        return self.load(k)
+    def save_side(self, k: int, side: str, table: DataFrame) -> DataFrame:
+        """Write one side of pass k and read it back, so the next half-pass starts from files."""
+        path = f"{self._dir(k)}/{side}"
+        table.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(FACTOR_SCHEMA).parquet(path)
+
+    def complete(self, k: int) -> None:
+        self.spark.range(1).select(F.lit(k).cast("int").alias("pass")).write.mode("overwrite").parquet(
+            self._dir(k) + "/complete"
+        )
+
+    def ratings(self, ratings: DataFrame) -> DataFrame:
+        """The ratings of this fit, written once under the store so every pass reads the same rows."""
+        path = f"{self.root}/ratings"
+        if self.latest() is None:
+            ratings.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("user_id bigint, event_id bigint, rating double").parquet(path)
 
     def load(self, k: int) -> tuple[DataFrame, DataFrame]:
         return (
@@ -258,9 +302,10 @@ def fit_factors(
     ratings = ratings.select("user_id", "event_id", F.col(rating).cast("double").alias("rating")).where(
         F.col("rating").isNotNull()
     )
+    passes_dir = PassStore(spark, store or work_path(spark, "factorization"))
+    ratings = passes_dir.ratings(ratings)
     mean_row = ratings.agg(F.avg("rating")).first()
     mean = None if mean_row is None else mean_row[0]
-    passes_dir = PassStore(spark, store or work_path(spark, "factorization"))
     rated_users = ratings.select("user_id").distinct()
     rated_items = ratings.select("event_id").distinct()
     if mean is None:
@@ -275,9 +320,13 @@ def fit_factors(
         else:
             user_f, item_f = passes_dir.load(done)
         for k in range(start, passes):
-            user_f = solve_side(ratings, item_f, "user_id", "event_id", mean, rank, penalty, damping)
-            item_f = solve_side(ratings, user_f, "event_id", "user_id", mean, rank, penalty, damping)
-            user_f, item_f = passes_dir.save(k, user_f, item_f)
+            user_f = passes_dir.save_side(
+                k, "users", solve_side(ratings, item_f, "user_id", "event_id", mean, rank, penalty, damping)
+            )
+            item_f = passes_dir.save_side(
+                k, "items", solve_side(ratings, user_f, "event_id", "user_id", mean, rank, penalty, damping)
+            )
+            passes_dir.complete(k)
             if on_pass is not None:
                 on_pass(k, FactorModel(user_f, item_f, mean, rank))
     return FactorModel(

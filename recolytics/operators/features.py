@@ -164,13 +164,9 @@ def pair_features(
     """
     users = grid.select("user_id").distinct()
     items = grid.select("event_id").distinct()
-    relevant = history.join(users, "user_id", "left_semi").join(
-        broadcast_if_bounded(items), "event_id", "left_semi"
-    )
+    relevant = history.join(users, "user_id", "left_semi").join(items, "event_id", "left_semi")
     stats = action_stats(relevant, ["user_id", "event_id"], per_type)
-    events = broadcast_if_bounded(
-        clean_event_table.join(items, "event_id", "left_semi").select("event_id", "event_start_at", "prefecture")
-    )
+    events = clean_event_table.join(items, "event_id", "left_semi").select("event_id", "event_start_at", "prefecture")
     return _fill_actions(
         grid.join(clean_member_table.select("user_id", "created_on", "residence"), "user_id", "left")
         .join(events, "event_id", "left")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import broadcast_if_bounded
 
 
 def strongest_action(actions: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def attach_labels(grid: DataFrame, label_actions: DataFrame, name: str = "label"
     pair, before the join onto the grid.
     """
     users = grid.select("user_id").distinct()
-    items = broadcast_if_bounded(grid.select("event_id").distinct())
+    items = grid.select("event_id").distinct()
     observed = (
         label_actions.join(users, "user_id", "left_semi")
         .join(items, "event_id", "left_semi")
@@ -47,7 +46,7 @@ def observed_ratings(actions: DataFrame, users: DataFrame, items: DataFrame) ->
     return (
         actions.where(F.col("action_type").isNotNull())
         .join(users.select("user_id").distinct(), "user_id", "left_semi")
-        .join(broadcast_if_bounded(items.select("event_id").distinct()), "event_id", "left_semi")
+        .join(items.select("event_id").distinct(), "event_id", "left_semi")
         .groupBy("user_id", "event_id")
         .agg(F.max("action_type").alias("rating"))
     )

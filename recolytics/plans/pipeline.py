@@ -18,6 +18,7 @@ lineage is cut, and a lost executor recomputes at most one stage.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from recolytics import settings
 from recolytics.functions.columns import grade
 from recolytics.operators import cleaning, cohorts, features, factorization, ranking, ratings, regression
-from recolytics.operators.common import work_path, with_position
+from recolytics.operators.common import materialize, with_position
 from recolytics.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -54,14 +55,6 @@ class Dataset:
     has_label: bool
 
 
-def materialize(df: DataFrame, *parts: str) -> DataFrame:
-    """Write `df` to a fresh folder under the shared work area and read it back."""
-    spark = df.sparkSession
-    path = work_path(spark, *parts)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def prepare(inputs: Inputs) -> Prepared:
     """Clean members, events and the log, and fit the one-hot vocabulary on the catalogue."""
     members = materialize(cleaning.clean_members(inputs.members, inputs.actions, inputs.targets), "clean", "members")
@@ -81,6 +74,8 @@ def _labelled(
     items: DataFrame,
     mf: dict,
 ) -> Dataset:
+    users = materialize(users.select("user_id"), "cohorts", name, "users")
+    items = materialize(items.select("event_id"), "cohorts", name, "items")
     grid = cohorts.pair_grid(users, items)
     observed = ratings.observed_ratings(label_log, users, items)
     model = factorization.fit_factors(observed, users, items, **mf)
@@ -100,33 +95,42 @@ def build_datasets(
     mf: dict | None = None,
     only: Sequence[str] = DATASETS,
 ) -> dict[str, Dataset]:
-    """Build the requested feature sets (and label sets) of the pipeline."""
+    """Build the requested feature sets (and label sets) of the pipeline.
+
+    The datasets do not depend on each other, so their Spark jobs are
+    submitted from one thread each and share the cluster; each factorization
+    is a chain of small jobs that would otherwise leave most cores idle.
+    """
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
-    out: dict[str, Dataset] = {}
     before = cohorts.history_before(prep.log, validation_cutoff)
-    if "tuning" in only:
-        split = cohorts.split_by_ratio(before, ratio)
-        hist, lab = _parts(split)
+
+    def tuning() -> Dataset:
+        hist, lab = _parts(cohorts.split_by_ratio(before, ratio))
         users = cohorts.active_members(lab)
-        items = cohorts.popular_events(lab, users)
-        out["tuning"] = _labelled(prep, "tuning", hist, lab, users, items, mf)
-    if "validation" in only:
+        return _labelled(prep, "tuning", hist, lab, users, cohorts.popular_events(lab, users), mf)
+
+    def validation() -> Dataset:
         lab = cohorts.actions_from(prep.log, validation_cutoff)
         users = cohorts.sample_members(lab, cohorts.distinct_count(prep.targets), seed)
         items = cohorts.validation_events(prep.events, validation_cutoff, test_cutoff)
-        out["validation"] = _labelled(prep, "validation", before, lab, users, items, mf)
-    if "training" in only:
-        split = cohorts.split_by_ratio(prep.log, ratio)
-        hist, lab = _parts(split)
+        return _labelled(prep, "validation", before, lab, users, items, mf)
+
+    def training() -> Dataset:
+        hist, lab = _parts(cohorts.split_by_ratio(prep.log, ratio))
         users = cohorts.active_members(lab)
-        items = cohorts.popular_events(lab, users)
-        out["training"] = _labelled(prep, "training", hist, lab, users, items, mf)
-    if "target" in only:
+        return _labelled(prep, "training", hist, lab, users, cohorts.popular_events(lab, users), mf)
+
+    def target() -> Dataset:
         grid = cohorts.pair_grid(prep.targets, cohorts.upcoming_events(prep.events, test_cutoff))
         matrix = features.assemble_feature_matrix(grid, prep.members, prep.events, prep.log, prep.vocab)
-        out["target"] = Dataset("target", materialize(matrix, "datasets", "target"), features.feature_columns(matrix), False)
-    return out
+        return Dataset("target", materialize(matrix, "datasets", "target"), features.feature_columns(matrix), False)
+
+    builders = {"tuning": tuning, "validation": validation, "training": training, "target": target}
+    wanted = [name for name in DATASETS if name in only]
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        futures = {name: pool.submit(builders[name]) for name in wanted}
+        return {name: futures[name].result() for name in wanted}
 
 
 def _parts(split: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from recolytics import settings
 from recolytics.functions.columns import weight_sum
 from recolytics.operators import ranking
-from recolytics.operators.common import broadcast_if_bounded
 
 
 def rank_order() -> list:
@@ -64,7 +63,7 @@ def rank_from_totals(
     )
     acted = pairs.join(events, "event_id")
     fill = (
-        targets.crossJoin(broadcast_if_bounded(head))
+        targets.crossJoin(F.broadcast(head) if depth <= settings.MAX_BROADCAST_ROWS else head)
         .join(acted.select("user_id", "event_id"), ["user_id", "event_id"], "left_anti")
         .select("user_id", "event_id", F.lit(0).cast("bigint").alias("pair_weight"), "event_weight")
     )
