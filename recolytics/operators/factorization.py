@@ -184,49 +184,53 @@ def solve_side(
         *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(size)],
         F.count(F.lit(1)).alias("_n"),
     )
-    gram = {(i, j): F.col(f"_g{i}_{j}") for i, j in pairs}
-    gram.update({(j, i): v for (i, j), v in list(gram.items())})
-    diag = F.lit(penalty) * F.col("_n") + F.lit(damping)
-    rhs = [F.col(f"_r{i}") for i in range(size)]
+    diag = f"({float(penalty)!r} * _n + {float(damping)!r})"
     if size <= CLOSED_FORM_MAX_SIZE:
-        a = [[gram[(i, j)] + (diag if i == j else F.lit(0.0)) for j in range(size)] for i in range(size)]
-        x = F.array(*cramer(a, rhs))
+        x = F.expr(symmetric_solve_sql(lambda i, j: f"_g{min(i, j)}_{max(i, j)}", [f"_r{i}" for i in range(size)], diag))
     else:
         x = _solver(rank)(
-            F.array(*[F.col(f"_g{i}_{j}") for i, j in pairs]), F.array(*rhs), diag.cast("double")
+            F.array(*[F.col(f"_g{i}_{j}") for i, j in pairs]),
+            F.array(*[F.col(f"_r{i}") for i in range(size)]),
+            F.expr(diag).cast("double"),
         )
     return sums.select(
         F.col(key).alias("id"), x[0].alias("bias"), F.slice(x, 2, rank).alias("factors")
     )
 
 
-# Systems up to this size are solved by Cramer's rule in Spark expressions;
-# larger ones by a batched NumPy solve in a pandas UDF.
+# Systems up to this size are solved in closed form inside one Spark SQL
+# expression; larger ones by a batched NumPy solve in a pandas UDF.
 CLOSED_FORM_MAX_SIZE = 3
 
 
-def _det(m: list[list[Column]]) -> Column:
-    n = len(m)
+def symmetric_solve_sql(g, r: list[str], diag: str) -> str:
+    """SQL for the solution x of (G + diag·I) x = r, G symmetric of size 1, 2 or 3, as an array.
+
+    `g(i, j)` names the column holding G[i][j]. The inverse is written with
+    cofactors, so the expression stays small and is built in one call.
+    """
+    n = len(r)
+
+    def a(i: int, j: int) -> str:
+        return f"({g(i, j)} + {diag})" if i == j else g(i, j)
+
     if n == 1:
-        return m[0][0]
+        return f"array({r[0]} / {a(0, 0)})"
     if n == 2:
-        return m[0][0] * m[1][1] - m[0][1] * m[1][0]
-    total = None
-    for j in range(n):
-        minor = [row[:j] + row[j + 1:] for row in m[1:]]
-        term = m[0][j] * _det(minor)
-        total = term if total is None else (total + term if j % 2 == 0 else total - term)
-    return total
-
-
-def cramer(a: list[list[Column]], b: list[Column]) -> list[Column]:
-    """Solution of a small linear system a x = b, each entry a Spark expression."""
-    det = _det(a)
-    out = []
-    for i in range(len(b)):
-        replaced = [[b[r] if c == i else a[r][c] for c in range(len(b))] for r in range(len(b))]
-        out.append(_det(replaced) / det)
-    return out
+        det = f"({a(0, 0)} * {a(1, 1)} - {a(0, 1)} * {a(0, 1)})"
+        x0 = f"({a(1, 1)} * {r[0]} - {a(0, 1)} * {r[1]}) / {det}"
+        x1 = f"({a(0, 0)} * {r[1]} - {a(0, 1)} * {r[0]}) / {det}"
+        return f"array({x0}, {x1})"
+    c00 = f"({a(1, 1)} * {a(2, 2)} - {a(1, 2)} * {a(1, 2)})"
+    c01 = f"({a(0, 2)} * {a(1, 2)} - {a(0, 1)} * {a(2, 2)})"
+    c02 = f"({a(0, 1)} * {a(1, 2)} - {a(0, 2)} * {a(1, 1)})"
+    c11 = f"({a(0, 0)} * {a(2, 2)} - {a(0, 2)} * {a(0, 2)})"
+    c12 = f"({a(0, 1)} * {a(0, 2)} - {a(0, 0)} * {a(1, 2)})"
+    c22 = f"({a(0, 0)} * {a(1, 1)} - {a(0, 1)} * {a(0, 1)})"
+    det = f"({a(0, 0)} * {c00} + {a(0, 1)} * {c01} + {a(0, 2)} * {c02})"
+    rows = [(c00, c01, c02), (c01, c11, c12), (c02, c12, c22)]
+    xs = [f"(({ci[0]}) * {r[0]} + ({ci[1]}) * {r[1]} + ({ci[2]}) * {r[2]}) / {det}" for ci in rows]
+    return f"array({', '.join(xs)})"
 
 
 class PassStore:

@@ -182,13 +182,17 @@ def pair_features(
 
 
 def safe_name(family: str, category: str, taken: set[str]) -> str:
-    """A column name for a one-hot category: word characters only, unique."""
+    """A column name for a one-hot category: word characters only, unique ignoring case.
+
+    Spark resolves column names without regard to case, so Wine and wine need
+    different names.
+    """
     base = f"{family}_{re.sub(r'[^0-9A-Za-z_぀-ヿ㐀-鿿]', '_', category)}"
     name, i = base, 1
-    while name in taken:
+    while name.lower() in taken:
         i += 1
         name = f"{base}__{i}"
-    taken.add(name)
+    taken.add(name.lower())
     return name
 
 
@@ -246,29 +250,51 @@ def assemble_feature_matrix(
 ) -> DataFrame:
     """Member, event and pair features joined onto the grid as one wide numeric matrix.
 
-    Three left joins, one per grain, instead of one per feature; missing values
-    become 0. Member features come first, then event, then pair features, so
-    every dataset built with the same vocabulary has the same columns.
+    One join per grain instead of one per feature: member features (with the
+    sign-up time, residence and home affinity the pair features need), event
+    features (with start and prefecture), and the sparse pair statistics of
+    the grid's own log rows. Tenure and same-prefecture are computed on the
+    joined row, so the grid is never joined with itself. Missing values become
+    0. Member features come first, then event, then pair features, so every
+    dataset built with the same vocabulary has the same columns.
     """
-    members = prefixed(member_features(clean_member_table, history, per_type), ["user_id"], "m_")
-    events = prefixed(event_numeric_features(clean_event_table, history, per_type), ["event_id"], "e_").join(
-        wide_event_onehot(clean_event_table, vocab_columns), "event_id"
-    )
-    pairs = prefixed(
-        pair_features(grid, clean_member_table, clean_event_table, history, per_type), ["user_id", "event_id"], "p_"
+    users = grid.select("user_id").distinct()
+    items = grid.select("event_id").distinct()
+    members = (
+        prefixed(member_features(clean_member_table.join(users, "user_id", "left_semi"), history, per_type), ["user_id"], "m_")
+        .join(clean_member_table.select("user_id", "created_on", "residence"), "user_id")
+        .join(
+            home_affinity(clean_member_table.join(users, "user_id", "left_semi"), history, clean_event_table).select(
+                "user_id", F.col("affinity").alias("p_home_affinity")
+            ),
+            "user_id",
+        )
     )
-    affinity = home_affinity(clean_member_table, history, clean_event_table).select(
-        "user_id", F.col("affinity").alias("p_home_affinity")
+    events = (
+        prefixed(event_numeric_features(clean_event_table.join(items, "event_id", "left_semi"), history, per_type),
+                 ["event_id"], "e_")
+        .join(wide_event_onehot(clean_event_table, vocab_columns), "event_id")
+        .join(clean_event_table.select("event_id", "event_start_at", F.col("prefecture").alias("_venue")), "event_id")
     )
-    matrix = (
+    relevant = history.join(users, "user_id", "left_semi").join(items, "event_id", "left_semi")
+    pairs = prefixed(action_stats(relevant, ["user_id", "event_id"], per_type), ["user_id", "event_id"], "p_")
+    joined = (
         grid.select("user_id", "event_id")
         .join(members, "user_id", "left")
-        .join(affinity, "user_id", "left")
         .join(events, "event_id", "left")
         .join(pairs, ["user_id", "event_id"], "left")
+        .withColumn("p_tenure_days", floor_days("created_on", "event_start_at"))
+        .withColumn(
+            "p_same_location", F.when(F.col("residence") == F.col("_venue"), F.lit(1)).otherwise(F.lit(0))
+        )
+    )
+    member_cols = [c for c in members.columns if c.startswith("m_")]
+    event_cols = [c for c in events.columns if c not in ("event_id", "event_start_at", "_venue")]
+    pair_cols = ["p_tenure_days", "p_same_location", *[f"p_{c}" for c in ACTION_COLUMNS], "p_home_affinity"]
+    feature_cols = member_cols + event_cols + pair_cols
+    return joined.select(
+        "user_id", "event_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols]
     )
-    feature_cols = feature_columns(matrix)
-    return matrix.select("user_id", "event_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols])
 
 
 def feature_columns(matrix: DataFrame) -> list[str]:
