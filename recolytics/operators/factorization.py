@@ -234,10 +234,12 @@ def symmetric_solve_sql(g, r: list[str], diag: str) -> str:
 
 
 class PassStore:
-    """Factor tables of each completed pass, kept as parquet under one folder.
+    """Event factors of each completed pass, kept as parquet under one folder.
 
-    A pass counts as complete once its marker is written after both tables, so
-    a restarted fit never reads a half-written pass.
+    A pass is fully described by its event factors, since the next pass
+    starts by solving every member from them; the member side is written once,
+    after the last pass. A pass counts as complete once its marker is written
+    after its table, so a restarted fit never reads a half-written pass.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -247,12 +249,21 @@ class PassStore:
     def _dir(self, k: int) -> str:
         return f"{self.root}/pass={k:04d}"
 
-    def save_side(self, k: int, side: str, table: DataFrame) -> DataFrame:
-        """Write one side of pass k and read it back, so the next half-pass starts from files."""
-        path = f"{self._dir(k)}/{side}"
+    def _write(self, table: DataFrame, path: str) -> DataFrame:
         table.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(FACTOR_SCHEMA).parquet(path)
 
+    def save_items(self, k: int, table: DataFrame) -> DataFrame:
+        """Write the event factors of pass k and read them back."""
+        return self._write(table, f"{self._dir(k)}/items")
+
+    def load_items(self, k: int) -> DataFrame:
+        return self.spark.read.schema(FACTOR_SCHEMA).parquet(f"{self._dir(k)}/items")
+
+    def save_users(self, table: DataFrame) -> DataFrame:
+        """Write the member factors of the final pass and read them back."""
+        return self._write(table, f"{self.root}/users")
+
     def complete(self, k: int) -> None:
         self.spark.range(1).select(F.lit(k).cast("int").alias("pass")).write.mode("overwrite").parquet(
             self._dir(k) + "/complete"
@@ -265,12 +276,6 @@ class PassStore:
             ratings.write.mode("overwrite").parquet(path)
         return self.spark.read.schema("user_id bigint, event_id bigint, rating double").parquet(path)
 
-    def load(self, k: int) -> tuple[DataFrame, DataFrame]:
-        return (
-            self.spark.read.schema(FACTOR_SCHEMA).parquet(self._dir(k) + "/users"),
-            self.spark.read.schema(FACTOR_SCHEMA).parquet(self._dir(k) + "/items"),
-        )
-
     def latest(self) -> int | None:
         try:
             row = self.spark.read.schema("pass int").parquet(f"{self.root}/pass=*/complete").agg(F.max("pass")).first()
@@ -301,6 +306,8 @@ def fit_factors(
     diagonal of every solve on top of the per-rating penalty; 0 keeps the
     plain objective. Pass `store` to choose where passes are kept; a fit given
     the folder of an interrupted fit continues after its last completed pass.
+    Each pass is one Spark job: the member solve feeds the event solve
+    directly, and only the event factors are written.
     """
     spark = ratings.sparkSession
     ratings = ratings.select("user_id", "event_id", F.col(rating).cast("double").alias("rating")).where(
@@ -310,29 +317,36 @@ def fit_factors(
     ratings = passes_dir.ratings(ratings)
     mean_row = ratings.agg(F.avg("rating")).first()
     mean = None if mean_row is None else mean_row[0]
-    rated_users = ratings.select("user_id").distinct()
-    rated_items = ratings.select("event_id").distinct()
-    if mean is None:
+    if mean is None or passes <= 0:
         user_f = spark.createDataFrame([], FACTOR_SCHEMA)
         item_f = spark.createDataFrame([], FACTOR_SCHEMA)
     else:
+
+        def start_items(k: int) -> DataFrame:
+            """Event factors a pass k starts from."""
+            if k == 0:
+                return random_factors(ratings.select("event_id").distinct(), "event_id", rank, seed)
+            return passes_dir.load_items(k - 1)
+
+        def solve_users(from_items: DataFrame) -> DataFrame:
+            return solve_side(ratings, from_items, "user_id", "event_id", mean, rank, penalty, damping)
+
         done = passes_dir.latest()
         start = 0 if done is None else done + 1
-        if done is None:
-            user_f = factor_table(rated_users, "user_id", F.lit(0.0), F.array_repeat(F.lit(0.0), rank))
-            item_f = random_factors(rated_items, "event_id", rank, seed)
-        else:
-            user_f, item_f = passes_dir.load(done)
+        item_f = start_items(start)
+        user_f = None
         for k in range(start, passes):
-            user_f = passes_dir.save_side(
-                k, "users", solve_side(ratings, item_f, "user_id", "event_id", mean, rank, penalty, damping)
-            )
-            item_f = passes_dir.save_side(
-                k, "items", solve_side(ratings, user_f, "event_id", "user_id", mean, rank, penalty, damping)
+            user_f = solve_users(item_f)
+            item_f = passes_dir.save_items(
+                k, solve_side(ratings, user_f, "event_id", "user_id", mean, rank, penalty, damping)
             )
             passes_dir.complete(k)
             if on_pass is not None:
                 on_pass(k, FactorModel(user_f, item_f, mean, rank))
+        if user_f is None:
+            item_f = passes_dir.load_items(passes - 1)
+            user_f = solve_users(start_items(passes - 1))
+        user_f = passes_dir.save_users(user_f)
     return FactorModel(
         _complete_side(user_f, users, "user_id", rank),
         _complete_side(item_f, items, "event_id", rank),

@@ -247,6 +247,7 @@ def assemble_feature_matrix(
     history: DataFrame,
     vocab_columns: Sequence[tuple[str, str, str]],
     per_type: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Member, event and pair features joined onto the grid as one wide numeric matrix.
 
@@ -256,7 +257,8 @@ def assemble_feature_matrix(
     the grid's own log rows. Tenure and same-prefecture are computed on the
     joined row, so the grid is never joined with itself. Missing values become
     0. Member features come first, then event, then pair features, so every
-    dataset built with the same vocabulary has the same columns.
+    dataset built with the same vocabulary has the same columns. Columns named
+    in `carry` (such as a label) pass from the grid unchanged.
     """
     users = grid.select("user_id").distinct()
     items = grid.select("event_id").distinct()
@@ -279,7 +281,7 @@ def assemble_feature_matrix(
     relevant = history.join(users, "user_id", "left_semi").join(items, "event_id", "left_semi")
     pairs = prefixed(action_stats(relevant, ["user_id", "event_id"], per_type), ["user_id", "event_id"], "p_")
     joined = (
-        grid.select("user_id", "event_id")
+        grid.select("user_id", "event_id", *carry)
         .join(members, "user_id", "left")
         .join(events, "event_id", "left")
         .join(pairs, ["user_id", "event_id"], "left")
@@ -293,7 +295,7 @@ def assemble_feature_matrix(
     pair_cols = ["p_tenure_days", "p_same_location", *[f"p_{c}" for c in ACTION_COLUMNS], "p_home_affinity"]
     feature_cols = member_cols + event_cols + pair_cols
     return joined.select(
-        "user_id", "event_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols]
+        "user_id", "event_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols], *carry
     )
 
 

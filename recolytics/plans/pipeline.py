@@ -74,16 +74,23 @@ def _labelled(
     items: DataFrame,
     mf: dict,
 ) -> Dataset:
+    """A labelled dataset: the features of users × items, labelled by a factorization of the label log.
+
+    The cohorts are written once, since the ratings, the factorization and the
+    grid all read them. The label is added to the grid by joining the factor
+    tables on member and on event, so the grid is never joined with itself.
+    The matrix stays lazy: each later step reads it in a single pass.
+    """
     users = materialize(users.select("user_id"), "cohorts", name, "users")
     items = materialize(items.select("event_id"), "cohorts", name, "items")
     grid = cohorts.pair_grid(users, items)
     observed = ratings.observed_ratings(label_log, users, items)
     model = factorization.fit_factors(observed, users, items, **mf)
-    labels = factorization.predict(grid, model, "label").select("user_id", "event_id", "label")
-    matrix = features.assemble_feature_matrix(grid, prep.members, prep.events, history, prep.vocab)
-    cols = features.feature_columns(matrix)
-    out = materialize(matrix.join(labels, ["user_id", "event_id"], "left"), "datasets", name)
-    return Dataset(name, out, cols, True)
+    labelled = factorization.predict(grid, model, "label")
+    matrix = features.assemble_feature_matrix(
+        labelled, prep.members, prep.events, history, prep.vocab, carry=["label"]
+    )
+    return Dataset(name, matrix, features.feature_columns(matrix), True)
 
 
 def build_datasets(
@@ -124,7 +131,7 @@ def build_datasets(
     def target() -> Dataset:
         grid = cohorts.pair_grid(prep.targets, cohorts.upcoming_events(prep.events, test_cutoff))
         matrix = features.assemble_feature_matrix(grid, prep.members, prep.events, prep.log, prep.vocab)
-        return Dataset("target", materialize(matrix, "datasets", "target"), features.feature_columns(matrix), False)
+        return Dataset("target", matrix, features.feature_columns(matrix), False)
 
     builders = {"tuning": tuning, "validation": validation, "training": training, "target": target}
     wanted = [name for name in DATASETS if name in only]
