@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import one_row
+from recolytics.operators.common import one_row, with_position
 
 # Above this many features the sums are built per task with NumPy instead of
 # one Spark aggregate expression per matrix entry.
@@ -159,6 +159,36 @@ def fold_column(position: str | Column, sizes: Sequence[int]) -> Column:
     return last if expr is None else expr.otherwise(last)
 
 
+def fold_by_keys(rows: DataFrame, keys: Sequence[str], folds: int):
+    """Fold index (0-based) of each row for contiguous folds in key order, as a column expression.
+
+    The keys must be unique. Only the key columns are numbered; the last key
+    of every fold but the last (at most `folds` − 1 rows) is brought to the
+    driver and the folds follow from key comparisons.
+    """
+    keyed = rows.select(*keys)
+    n = keyed.count()
+    sizes = contiguous_folds(n, folds)
+    ends = [sum(sizes[: f + 1]) for f in range(folds - 1)]
+    numbered = with_position(keyed, list(keys), name="_pos")
+    last = {r["_pos"]: tuple(r[k] for k in keys) for r in numbered.where(F.col("_pos").isin(ends)).collect()}
+    expr = None
+    for f, end in enumerate(ends):
+        if end not in last:
+            continue
+        cond = _at_or_before(keys, last[end])
+        expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
+    return F.lit(folds - 1) if expr is None else expr.otherwise(F.lit(folds - 1))
+
+
+def _at_or_before(keys: Sequence[str], bound: tuple):
+    """Lexicographic (keys) <= bound for non-null keys."""
+    cond = F.col(keys[-1]) <= F.lit(bound[-1])
+    for k, v in zip(reversed(keys[:-1]), reversed(bound[:-1])):
+        cond = (F.col(k) < F.lit(v)) | ((F.col(k) == F.lit(v)) & cond)
+    return cond
+
+
 def grid_search(
     per_fold: dict[object, Moments],
     alphas: Sequence[float],

@@ -24,7 +24,7 @@ from recolytics.operators import (
     ratings,
     regression,
 )
-from recolytics.operators.common import with_position
+from recolytics.operators.common import materialize
 from recolytics.plans import pipeline
 from recolytics.sources.tables import Inputs, load_inputs
 
@@ -458,13 +458,9 @@ def ridge_fit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _activity_search(actions: DataFrame):
-    rows = _activity_rows(actions)
-    n = rows.count()
-    numbered = with_position(rows, ["user_id", "event_id"], name="_pos")
-    sizes = regression.contiguous_folds(n, settings.CV_FOLDS)
-    per_fold = regression.moments(
-        numbered.withColumn("_fold", regression.fold_column("_pos", sizes)), ACTIVITY, "y", "_fold"
-    )
+    rows = materialize(_activity_rows(actions), "activity_rows")
+    folds = regression.fold_by_keys(rows, ["user_id", "event_id"], settings.CV_FOLDS)
+    per_fold = regression.moments(rows.withColumn("_fold", folds), ACTIVITY, "y", "_fold")
     return rows, per_fold, regression.grid_search(per_fold, settings.ALPHA_GRID)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recolytics import settings
 from recolytics.functions.columns import grade
 from recolytics.operators import cleaning, cohorts, features, factorization, ranking, ratings, regression
-from recolytics.operators.common import materialize, with_position
+from recolytics.operators.common import materialize
 from recolytics.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -180,7 +180,7 @@ def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int
     """
     rows = ds.matrix.where(F.col("label").isNotNull())
     per_fold = regression.moments(
-        rows.withColumn("_fold", fold_by_keys(rows, ["user_id", "event_id"], folds)), ds.feature_cols, "label", "_fold"
+        rows.withColumn("_fold", regression.fold_by_keys(rows, ["user_id", "event_id"], folds)), ds.feature_cols, "label", "_fold"
     )
     scores = regression.grid_search(per_fold, alphas)
     best = next(a for a, _, is_best in scores if is_best)
@@ -189,36 +189,6 @@ def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int
     return Tuning(best, scores, b, list(w))
 
 
-def fold_by_keys(rows: DataFrame, keys: Sequence[str], folds: int):
-    """Fold index (0-based) of each row for contiguous folds in key order, as a column expression.
-
-    The keys must be unique. Only the key columns are numbered; the last key
-    of every fold but the last (at most `folds` − 1 rows) is brought to the
-    driver and the folds follow from key comparisons.
-    """
-    keyed = rows.select(*keys)
-    n = keyed.count()
-    sizes = regression.contiguous_folds(n, folds)
-    ends = [sum(sizes[: f + 1]) for f in range(folds - 1)]
-    numbered = with_position(keyed, list(keys), name="_pos")
-    last = {r["_pos"]: tuple(r[k] for k in keys) for r in numbered.where(F.col("_pos").isin(ends)).collect()}
-    expr = None
-    for f, end in enumerate(ends):
-        if end not in last:
-            continue
-        cond = _at_or_before(keys, last[end])
-        expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
-    return F.lit(folds - 1) if expr is None else expr.otherwise(F.lit(folds - 1))
-
-
-def _at_or_before(keys: Sequence[str], bound: tuple):
-    """Lexicographic (keys) <= bound for non-null keys."""
-    cond = F.col(keys[-1]) <= F.lit(bound[-1])
-    for k, v in zip(reversed(keys[:-1]), reversed(bound[:-1])):
-        cond = (F.col(k) < F.lit(v)) | ((F.col(k) == F.lit(v)) & cond)
-    return cond
-
-
 def refit(ds: Dataset, alpha: float) -> tuple[float, list[float]]:
     """Ridge without intercept fitted on a whole labelled dataset."""
     stats = regression.moments(ds.matrix.where(F.col("label").isNotNull()), ds.feature_cols, "label")
