@@ -136,6 +136,52 @@ def region_flow_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def event_conversion_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Per catalogue event: distinct viewers, bookmarkers and applicants, and the shares of viewers who go on.
+
+    Distinct members are counted per (event, action type) after a pre-aggregation
+    to one row per (event, type, member), so the festival event's many rows are
+    reduced in every task before they move.
+    """
+    i = _inputs(spark, path)
+    per_member = (
+        i.actions.where(F.col("event_id").isNotNull() & F.col("action_type").isin(1, 2, 3))
+        .select("event_id", "action_type", "user_id")
+        .distinct()
+    )
+    counts = per_member.groupBy("event_id").agg(
+        *[F.count_if(F.col("action_type") == t).alias(n) for t, n in ((1, "viewers"), (2, "bookmarkers"), (3, "applicants"))]
+    )
+    out = i.events.select("event_id").join(counts, "event_id", "left").fillna(0, ["viewers", "bookmarkers", "applicants"])
+    return out.select(
+        "event_id", "viewers", "bookmarkers", "applicants",
+        F.when(F.col("viewers") > 0, F.col("bookmarkers") / F.col("viewers")).alias("bookmark_rate"),
+        F.when(F.col("viewers") > 0, F.col("applicants") / F.col("viewers")).alias("apply_rate"),
+    )
+
+
+def eligible_candidate_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Target × upcoming event pairs flagged by whether the member's age fits the event's limits for their gender.
+
+    Gender code 0 reads the women's limits, 1 the men's; a missing limit does
+    not restrict. The flag lets callers drop pairs the event would refuse.
+    """
+    i = _inputs(spark, path)
+    members = _clean_members(i).select("user_id", "age", "gender")
+    events = cleaning.clean_events(i.events).select(
+        "event_id", "female_age_lower", "female_age_upper", "male_age_lower", "male_age_upper"
+    )
+    pairs = _target_grid(i).join(members, "user_id", "left").join(events, "event_id", "left")
+    female = F.col("gender") == 0
+    lower = F.when(female, F.col("female_age_lower")).otherwise(F.col("male_age_lower"))
+    upper = F.when(female, F.col("female_age_upper")).otherwise(F.col("male_age_upper"))
+    fits = (lower.isNull() | (F.col("age") >= lower)) & (upper.isNull() | (F.col("age") <= upper))
+    return pairs.select(
+        "user_id", "event_id", lower.alias("age_lower"), upper.alias("age_upper"),
+        F.when(fits, F.lit(1)).otherwise(F.lit(0)).alias("eligible"),
+    )
+
+
 # ---------------------------------------------------------------- splits and cohorts
 
 def split_history_by_ratio(spark: SparkSession, path: str) -> DataFrame:
