@@ -70,7 +70,7 @@ def split_by_ratio(
                 )
             ),
         )
-    return out.select("position", *order, "split")
+    return out.select("position", *[c for c in actions.columns if c in order], "split")
 
 
 def log_span(actions: DataFrame) -> DataFrame:

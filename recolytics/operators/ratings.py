@@ -52,10 +52,14 @@ def observed_ratings(actions: DataFrame, users: DataFrame, items: DataFrame) ->
     )
 
 
-def rating_mean(ratings: DataFrame, rating: str = "rating") -> DataFrame:
-    """One row: the number of non-zero ratings and their mean (null when there are none)."""
-    nonzero = ratings.where(F.col(rating) != 0)
-    return nonzero.agg(F.count(rating).alias("ratings"), F.avg(rating).cast("double").alias("global_mean"))
+def rating_mean(ratings: DataFrame, rating: str = "rating", nonzero_only: bool = False) -> DataFrame:
+    """One row: the number of ratings and their mean (null when there are none).
+
+    With `nonzero_only`, cells holding 0 (the dense matrix's mark for "not
+    observed") are left out first.
+    """
+    rows = ratings.where(F.col(rating) != 0) if nonzero_only else ratings
+    return rows.agg(F.count(rating).alias("ratings"), F.avg(rating).cast("double").alias("global_mean"))
 
 
 def pivot_ratings(ratings: DataFrame, items: Sequence[int] | None = None, rating: str = "rating") -> DataFrame:

@@ -1,3 +1,3 @@
 -- Number of observed ratings and their mean.
 WITH r AS (/*include:observed_ratings*/)
-SELECT count(rating) AS ratings, CAST(avg(rating) AS DOUBLE) AS global_mean FROM r WHERE rating <> 0
+SELECT count(rating) AS ratings, CAST(avg(rating) AS DOUBLE) AS global_mean FROM r

@@ -5,6 +5,6 @@ WITH r AS (
            count(*) OVER () AS n
     FROM action_log WHERE time_stamp IS NOT NULL
 )
-SELECT CAST(position AS BIGINT) AS position, time_stamp, user_id, event_id, action_type, num_of_people, total_price,
+SELECT CAST(position AS BIGINT) AS position, user_id, event_id, time_stamp, action_type, num_of_people, total_price,
        CASE WHEN position <= floor(n * 0.8) THEN 'history' ELSE 'labels' END AS split
 FROM r
