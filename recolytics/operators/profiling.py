@@ -24,9 +24,25 @@ def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
     b = one_row(bounds.select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w")))
+    lo, w, x_ = F.col("_lo"), F.col("_w"), F.col("x")
+    guess = F.least(F.greatest(F.floor((x_ - lo) / w) + 1, F.lit(1)), F.lit(bins)).cast("int")
+
+    def lower(b):
+        return lo + (b - 1) * w
+
+    def upper(b):
+        return lo + b * w
+
+    # The quotient can land one bin off at an edge; compare with the edges the
+    # result reports, so every value sits in the bin whose bounds hold it.
+    fixed = (
+        F.when((guess > 1) & (x_ < lower(guess)), guess - 1)
+        .when((guess < bins) & (x_ >= upper(guess)), guess + 1)
+        .otherwise(guess)
+    )
     counted = (
         x.crossJoin(b)
-        .select(F.least(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("int").alias("bin"))
+        .select(fixed.alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -14,9 +14,18 @@ b AS (
     FROM b0
 ),
 bw AS (SELECT *, (hi - lo) / bins AS w FROM b),
+guess AS (
+    SELECT v.histogram, v.x, bw.lo, bw.w, bw.bins,
+           CAST(least(greatest(floor((v.x - bw.lo) / bw.w) + 1, 1), bw.bins) AS INTEGER) AS g
+    FROM vals v JOIN bw USING (histogram)
+),
 counted AS (
-    SELECT v.histogram, CAST(least(floor((v.x - bw.lo) / bw.w) + 1, bw.bins) AS INTEGER) AS bin, count(*) AS c
-    FROM vals v JOIN bw USING (histogram) GROUP BY 1, 2
+    SELECT histogram,
+           CASE WHEN g > 1 AND x < lo + (g - 1) * w THEN g - 1
+                WHEN g < bins AND x >= lo + g * w THEN g + 1
+                ELSE g END AS bin,
+           count(*) AS c
+    FROM guess GROUP BY 1, 2
 ),
 allbins AS (SELECT bw.*, CAST(g.bin AS INTEGER) AS bin FROM bw, LATERAL (SELECT unnest(range(1, bw.bins + 1)) AS bin) g)
 SELECT a.histogram, a.bin, a.lo + (a.bin - 1) * a.w AS lower, a.lo + a.bin * a.w AS upper,
