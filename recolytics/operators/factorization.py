@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from recolytics import settings
 from recolytics.functions.columns import dot
@@ -314,9 +315,17 @@ def fit_factors(
         F.col("rating").isNotNull()
     )
     passes_dir = PassStore(spark, store or work_path(spark, "factorization"))
-    ratings = passes_dir.ratings(ratings)
-    mean_row = ratings.agg(F.avg("rating")).first()
+    written = passes_dir.ratings(ratings)
+    mean_row = written.agg(F.avg("rating")).first()
     mean = None if mean_row is None else mean_row[0]
+    # Ratings are hashed by member once and kept: the member solve then groups
+    # without a shuffle, and the event solve joins them with the member factors
+    # (hashed the same way by that grouping) without moving either side. Only
+    # the small per-event partial sums cross the network in a pass. A lost
+    # cached block is rebuilt from the written ratings.
+    ratings = written.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     if mean is None or passes <= 0:
         user_f = spark.createDataFrame([], FACTOR_SCHEMA)
         item_f = spark.createDataFrame([], FACTOR_SCHEMA)
@@ -347,6 +356,7 @@ def fit_factors(
             item_f = passes_dir.load_items(passes - 1)
             user_f = solve_users(start_items(passes - 1))
         user_f = passes_dir.save_users(user_f)
+    ratings.unpersist()
     return FactorModel(
         _complete_side(user_f, users, "user_id", rank),
         _complete_side(item_f, items, "event_id", rank),
