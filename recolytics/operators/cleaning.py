@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import binary_code, parse_local_time
-from recolytics.operators.common import broadcast_if_bounded, one_row
+from recolytics.operators.common import broadcast_if_bounded, join_dimension, one_row
 
 AGE_LIMITS = ("female_age_lower", "female_age_upper", "male_age_lower", "male_age_upper")
 UPPER_LIMITS = ("female_age_upper", "male_age_upper")
@@ -136,15 +136,14 @@ def enrich_actions(actions: DataFrame, clean_event_table: DataFrame, clean_membe
 
     Left joins on explicit keys: a null or unknown event id keeps the action with
     null event columns. The event's prefecture and the member's residence stay
-    separate columns. The heavy festival event makes the event join skewed;
-    Spark broadcasts the catalogue when it is small and otherwise splits the
-    skewed partition at run time (adaptive skew join).
+    separate columns. The festival event and the most active members make both
+    joins skewed, so each dimension is broadcast when its size allows and
+    otherwise joined with its hot keys split off (`join_dimension`).
     """
     event_cols = clean_event_table.drop("first_published_at")
+    with_events = join_dimension(clean_actions(actions), event_cols, "event_id")
     return (
-        clean_actions(actions)
-        .join(event_cols, "event_id", "left")
-        .join(clean_member_table, "user_id", "left")
+        join_dimension(with_events, clean_member_table, "user_id")
         .select(
             "user_id", "event_id", "time_stamp", "action_type", "num_of_people", "total_price",
             *AGE_LIMITS, "event_start_at", "prefecture", *PRICES, "interest",

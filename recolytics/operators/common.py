@@ -43,8 +43,12 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
 
 
 def is_bounded(df: DataFrame, max_rows: int = settings.MAX_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows.
+
+    A plain distributed count (one partial count per task), not a limit: a
+    limit would funnel up to max_rows rows from every task into one.
+    """
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = settings.MAX_BROADCAST_ROWS) -> DataFrame:
@@ -52,6 +56,41 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = settings.MAX_BROADCAST_R
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Values of `key` that may hold at least `share` of the rows: at most 2 / share of them.
+
+    One pass of Spark's frequent-items summary with support share / 2; it never
+    misses a value above the support, and what it returns is bounded.
+    """
+    items = df.where(F.col(key).isNotNull()).freqItems([key], support=share / 2.0)
+    return items.select(F.explode(f"{key}_freqItems").alias(key))
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    max_rows: int = settings.MAX_BROADCAST_ROWS,
+    hot_share: float = 0.01,
+) -> DataFrame:
+    """Join a large fact table to a dimension on `key`, safe against a key holding much of the fact.
+
+    A dimension with at most `max_rows` rows is broadcast whole. A larger one is
+    joined in two parts: fact rows of the few hot keys (found by a
+    frequent-items pass) meet a broadcast of just those keys' dimension rows,
+    and the remaining rows take an ordinary shuffle join, where no key is hot.
+    Null keys take the ordinary path and match nothing.
+    """
+    if is_bounded(dim, max_rows):
+        return fact.join(F.broadcast(dim), key, how)
+    hot = F.broadcast(hot_keys(fact, key, hot_share))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
+    rest = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_part.unionByName(rest)
+
+
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a global aggregate (exactly one row) for broadcast; its size is fixed."""
     return F.broadcast(df)

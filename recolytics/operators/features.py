@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolytics.functions.columns import floor_days, number_text, type_count, weekday_name, weight_sum
-from recolytics.operators.common import broadcast_if_bounded
+from recolytics.operators.common import broadcast_if_bounded, join_dimension
 
 ACTION_TYPES = (1, 2, 3)
 COUNT_COLUMNS = tuple(f"count_type_{t}" for t in ACTION_TYPES)
@@ -130,7 +130,7 @@ def home_prefecture(history: DataFrame, clean_event_table: DataFrame) -> DataFra
     very active member does not load one task.
     """
     prefs = clean_event_table.select("event_id", "prefecture").where(F.col("prefecture").isNotNull())
-    per_pref = history.join(prefs, "event_id").groupBy("user_id", "prefecture").agg(
+    per_pref = join_dimension(history.select("user_id", "event_id"), prefs, "event_id", "inner").groupBy("user_id", "prefecture").agg(
         F.count(F.lit(1)).alias("_n")
     )
     best = per_pref.groupBy("user_id").agg(F.min(F.struct((-F.col("_n")).alias("neg"), "prefecture")).alias("_b"))

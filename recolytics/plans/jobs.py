@@ -24,7 +24,7 @@ from recolytics.operators import (
     ratings,
     regression,
 )
-from recolytics.operators.common import materialize
+from recolytics.operators.common import join_dimension, materialize
 from recolytics.plans import pipeline
 from recolytics.sources.tables import Inputs, load_inputs
 
@@ -123,10 +123,10 @@ def region_flow_counts(spark: SparkSession, path: str) -> DataFrame:
         "user_id", F.col("region").alias("member_region")
     )
     events = cleaning.map_regions(i.events.select("event_id", "prefecture"), "prefecture", i.regions, "event_region")
+    located = join_dimension(i.actions.select("user_id", "event_id", "action_type"),
+                             events.select("event_id", "event_region"), "event_id", "inner")
     return (
-        i.actions.select("user_id", "event_id", "action_type")
-        .join(events.select("event_id", "event_region"), "event_id")
-        .join(regions, "user_id", "left")
+        join_dimension(located, regions, "user_id")
         .groupBy("member_region", "event_region")
         .agg(
             F.count(F.lit(1)).alias("actions"),

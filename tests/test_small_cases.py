@@ -237,3 +237,17 @@ def test_positions_match_a_sort(spark, partitions):
     expected = sorted(rows)
     assert [(r.a, r.b, r.c) for r in sorted(out, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in out) == list(range(1, 201))
+
+
+def test_dimension_join_splits_hot_keys(spark):
+    from recolytics.operators.common import join_dimension
+
+    # Made-up rows: key 1 holds most of the fact table, and some keys are null or unknown.
+    fact = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 0), (3, 0), (None, 0), (9, 0)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
+    split = join_dimension(fact, dim, "k", "left", max_rows=0)
+    whole = join_dimension(fact, dim, "k", "left")
+    plain = fact.join(dim, "k", "left")
+    assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str) == sorted(whole.collect(), key=str)
+    inner = join_dimension(fact, dim, "k", "inner", max_rows=0)
+    assert inner.count() == 62
