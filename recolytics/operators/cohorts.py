@@ -46,8 +46,8 @@ def split_by_ratio(
 
     Ties are broken by every other column, so fully identical rows are the only
     interchangeable ones. With `overlap=True` the label part starts at position
-    n − h instead of h + 1, the overlapping slices of the original recipe; rows
-    in both parts then appear twice.
+    n − h instead of h + 1, so the two slices overlap; rows in both parts
+    then appear twice.
     """
     timed = actions.where(F.col("time_stamp").isNotNull())
     numbered = with_position(timed, [F.col(c).asc_nulls_first() for c in order])

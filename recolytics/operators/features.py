@@ -26,7 +26,7 @@ def action_stats(actions: DataFrame, keys: Sequence[str], per_type: bool = True)
     """Per key: rows of each action type and the summed action type.
 
     With `per_type=False` every count column holds the key's number of rows
-    with a known action type, the totals the original recipe produced.
+    with a known action type, whatever the type.
     """
     keyed = actions.where(F.col(keys[-1]).isNotNull()) if "event_id" in keys else actions
     if per_type:

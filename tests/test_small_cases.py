@@ -1,4 +1,7 @@
-"""Hand-worked cases for the operators, on small frames built here (odd rows included)."""
+"""Hand-worked cases for the operators, on small frames built here (odd rows included).
+
+Every member, event and action row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
