@@ -87,11 +87,15 @@ def run_to_end(
     table: VersionedTable,
     checkpoint: str,
     after_batch: Callable[[DataFrame, int], None] | None = None,
+    every: str | None = None,
+    timeout: float | None = None,
 ) -> None:
-    """Run an update-mode aggregation over everything available, then stop.
+    """Run an update-mode aggregation and fold each micro-batch into the snapshot table.
 
-    `after_batch(snapshot, batch_id)` may publish derived tables from the new
-    version of the totals.
+    By default the query processes everything available and stops. With
+    `every` (such as "1 minute") it keeps running on that interval, for
+    `timeout` seconds or until stopped. `after_batch(snapshot, batch_id)` may
+    publish derived tables from the new version of the totals.
     """
 
     def fold(changes: DataFrame, batch_id: int) -> None:
@@ -99,14 +103,14 @@ def run_to_end(
         if after_batch is not None:
             after_batch(snapshot, batch_id)
 
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(fold)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start()
+    if every and timeout is not None:
+        query.awaitTermination(timeout)
+        query.stop()
+    else:
+        query.awaitTermination()
 
 
 def _totals(keys: Sequence[str]) -> list:
