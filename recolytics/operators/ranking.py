@@ -37,6 +37,19 @@ def first_k(df: DataFrame, order: Sequence[str | Column], k: int = settings.TOP_
     return head.withColumn(name, F.row_number().over(Window.orderBy(*_orders(order))))
 
 
+def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+    """The first n rows in key order, for a look at a large table without sorting it in one task."""
+    return df.orderBy(*keys).limit(n)
+
+
+def concat_results(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack result frames with the same columns (matched by name)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def gain(label: str | Column, form: str) -> Column:
     y = F.col(label) if isinstance(label, str) else label
     if form == EXPONENTIAL:

@@ -230,6 +230,20 @@ def linear_score(features: Sequence[str], weights: Sequence[float], intercept: f
     return expr
 
 
+def fit_predict(
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    label: str,
+    alpha: float,
+    intercept: bool = False,
+    name: str = "prediction",
+) -> DataFrame:
+    """Fit ridge on `train` (one pass of sums) and add its predictions to every row of `test`."""
+    b, w = ridge_solution(moments(train.where(F.col(label).isNotNull()), features, label)[None], alpha, intercept)
+    return test.withColumn(name, linear_score(features, w, b))
+
+
 def unit_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Divide each row's vector of `columns` by its Euclidean norm; an all-zero row stays zero."""
     norm = F.sqrt(sum((F.col(c).cast("double") * F.col(c).cast("double") for c in columns), F.lit(0.0)))

@@ -73,9 +73,13 @@ def _labelled(
     users: DataFrame,
     items: DataFrame,
     mf: dict,
+    label_source: str = "factorized",
 ) -> Dataset:
     """A labelled dataset: the features of users × items, labelled by a factorization of the label log.
 
+    With `label_source="observed"` the label is instead each pair's strongest
+    action in the label log, 0 when unobserved, and no factorization runs.
+
     The cohorts are written once, since the ratings, the factorization and the
     grid all read them. The label is added to the grid by joining the factor
     tables on member and on event, so the grid is never joined with itself.
@@ -84,9 +88,12 @@ def _labelled(
     users = materialize(users.select("user_id"), "cohorts", name, "users")
     items = materialize(items.select("event_id"), "cohorts", name, "items")
     grid = cohorts.pair_grid(users, items)
-    observed = ratings.observed_ratings(label_log, users, items)
-    model = factorization.fit_factors(observed, users, items, **mf)
-    labelled = factorization.predict(grid, model, "label")
+    if label_source == "observed":
+        labelled = ratings.attach_labels(grid, label_log).withColumn("label", F.col("label").cast("double"))
+    else:
+        observed = ratings.observed_ratings(label_log, users, items)
+        model = factorization.fit_factors(observed, users, items, **mf)
+        labelled = factorization.predict(grid, model, "label")
     matrix = features.assemble_feature_matrix(
         labelled, prep.members, prep.events, history, prep.vocab, carry=["label"]
     )
@@ -101,6 +108,7 @@ def build_datasets(
     seed: int = settings.SEED,
     mf: dict | None = None,
     only: Sequence[str] = DATASETS,
+    label_source: str = "factorized",
 ) -> dict[str, Dataset]:
     """Build the requested feature sets (and label sets) of the pipeline.
 
@@ -115,18 +123,18 @@ def build_datasets(
     def tuning() -> Dataset:
         hist, lab = _parts(cohorts.split_by_ratio(before, ratio))
         users = cohorts.active_members(lab)
-        return _labelled(prep, "tuning", hist, lab, users, cohorts.popular_events(lab, users), mf)
+        return _labelled(prep, "tuning", hist, lab, users, cohorts.popular_events(lab, users), mf, label_source)
 
     def validation() -> Dataset:
         lab = cohorts.actions_from(prep.log, validation_cutoff)
         users = cohorts.sample_members(lab, cohorts.distinct_count(prep.targets), seed)
         items = cohorts.validation_events(prep.events, validation_cutoff, test_cutoff)
-        return _labelled(prep, "validation", before, lab, users, items, mf)
+        return _labelled(prep, "validation", before, lab, users, items, mf, label_source)
 
     def training() -> Dataset:
         hist, lab = _parts(cohorts.split_by_ratio(prep.log, ratio))
         users = cohorts.active_members(lab)
-        return _labelled(prep, "training", hist, lab, users, cohorts.popular_events(lab, users), mf)
+        return _labelled(prep, "training", hist, lab, users, cohorts.popular_events(lab, users), mf, label_source)
 
     def target() -> Dataset:
         grid = cohorts.pair_grid(prep.targets, cohorts.upcoming_events(prep.events, test_cutoff))

@@ -148,3 +148,22 @@ def test_build_training_sets(spark, sf0001):
 def test_duckdb_is_available():
     assert duckdb.__version__
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_observed_labels_skip_the_factorization(spark, sf0001):
+    from recolytics.plans import pipeline
+    from recolytics.sources.tables import load_inputs
+
+    prep = pipeline.prepare(load_inputs(spark, sf0001))
+    sets = pipeline.build_datasets(prep, only=("validation",), label_source="observed")
+    labels = {r.label for r in sets["validation"].matrix.select("label").distinct().collect()}
+    assert labels <= {0.0, 1.0, 2.0, 3.0}
+
+
+def test_preview_and_concat(spark, sf0001):
+    from recolytics.operators import ranking
+
+    top = jobs.strongest_action(spark, sf0001)
+    head = ranking.preview_rows(top, ["user_id", "event_id"], 5).collect()
+    assert len(head) == 5 and head == sorted(head, key=lambda r: (r.user_id, r.event_id))
+    assert ranking.concat_results([top, top]).count() == 2 * top.count()

@@ -100,3 +100,11 @@ def test_forest_predictions_stay_within_labels(spark, data):
     out = regression.forest_predictions(df, cols, "y", trees=5).collect()
     assert len(out) == len(y)
     assert all(1.0 <= r.prediction <= 3.0 for r in out)
+
+
+def test_fit_predict_scores_another_frame(spark, data):
+    x, y = data
+    df, cols = frame(spark, x[:, :2], y)
+    out = regression.fit_predict(df, df.limit(5), cols, "y", 1.0).collect()
+    w = np.linalg.solve(x[:, :2].T @ x[:, :2] + np.eye(2), x[:, :2].T @ y)
+    assert all(np.isclose(r.prediction, r.x0 * w[0] + r.x1 * w[1]) for r in out)
