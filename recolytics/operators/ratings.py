@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def strongest_action(actions: DataFrame) -> DataFrame:
     """Per (member, event): the largest non-null action type and the number of rows."""
     return (
