@@ -166,11 +166,10 @@ def fold_by_keys(rows: DataFrame, keys: Sequence[str], folds: int):
     of every fold but the last (at most `folds` − 1 rows) is brought to the
     driver and the folds follow from key comparisons.
     """
-    keyed = rows.select(*keys)
-    n = keyed.count()
+    numbered = with_position(rows.select(*keys), list(keys), name="_pos")
+    n = numbered.count()
     sizes = contiguous_folds(n, folds)
     ends = [sum(sizes[: f + 1]) for f in range(folds - 1)]
-    numbered = with_position(keyed, list(keys), name="_pos")
     last = {r["_pos"]: tuple(r[k] for k in keys) for r in numbered.where(F.col("_pos").isin(ends)).collect()}
     expr = None
     for f, end in enumerate(ends):

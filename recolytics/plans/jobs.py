@@ -617,10 +617,15 @@ def build_training_sets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tuned_validation(spark: SparkSession, path: str, alphas, graded: bool) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = pipeline.prepare(_inputs(spark, path))
-    sets = pipeline.build_datasets(prep, only=("tuning", "validation"))
-    tuned = pipeline.tune(sets["tuning"], alphas)
-    ndcg = pipeline.validation_ndcg(sets["validation"], tuned.weights, graded=graded)
+    build = pipeline.dataset_builders(prep)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        per_fold = pool.submit(lambda: pipeline.fold_moments(build["tuning"]()))
+        validation = pool.submit(build["validation"])
+        tuned = pipeline.choose_alpha(per_fold.result(), alphas)
+        ndcg = pipeline.validation_ndcg(validation.result(), tuned.weights, graded=graded)
     return spark.createDataFrame([(tuned.best_alpha, ndcg)], "best_alpha double, ndcg_at_20 double")
 
 
@@ -636,11 +641,17 @@ def validate_with_graded_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def refit_and_recommend(spark: SparkSession, path: str) -> DataFrame:
     """Refit the tuned ridge on the training set; top 20 graded events per target member."""
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = pipeline.prepare(_inputs(spark, path))
-    sets = pipeline.build_datasets(prep, only=("tuning", "training", "target"))
-    tuned = pipeline.tune(sets["tuning"])
-    _, weights = pipeline.refit(sets["training"], tuned.best_alpha)
-    return pipeline.recommend(sets["target"], weights)
+    build = pipeline.dataset_builders(prep)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        per_fold = pool.submit(lambda: pipeline.fold_moments(build["tuning"]()))
+        training = pool.submit(lambda: pipeline.training_moments(build["training"]()))
+        target = pool.submit(build["target"])
+        tuned = pipeline.choose_alpha(per_fold.result())
+        _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
+        return pipeline.recommend(target.result(), list(weights))
 
 
 def recommend_upcoming_events(spark: SparkSession, path: str) -> DataFrame:

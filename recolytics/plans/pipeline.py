@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -116,6 +116,23 @@ def build_datasets(
     submitted from one thread each and share the cluster; each factorization
     is a chain of small jobs that would otherwise leave most cores idle.
     """
+    builders = dataset_builders(prep, validation_cutoff, test_cutoff, ratio, seed, mf, label_source)
+    wanted = [name for name in DATASETS if name in only]
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        futures = {name: pool.submit(builders[name]) for name in wanted}
+        return {name: futures[name].result() for name in wanted}
+
+
+def dataset_builders(
+    prep: Prepared,
+    validation_cutoff: str = settings.VALIDATION_CUTOFF,
+    test_cutoff: str = settings.TEST_CUTOFF,
+    ratio: float = settings.HISTORY_RATIO,
+    seed: int = settings.SEED,
+    mf: dict | None = None,
+    label_source: str = "factorized",
+) -> dict[str, Callable[[], Dataset]]:
+    """One function per dataset that builds it; they share nothing and may run concurrently."""
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
     before = cohorts.history_before(prep.log, validation_cutoff)
@@ -141,11 +158,7 @@ def build_datasets(
         matrix = features.assemble_feature_matrix(grid, prep.members, prep.events, prep.log, prep.vocab)
         return Dataset("target", matrix, features.feature_columns(matrix), False)
 
-    builders = {"tuning": tuning, "validation": validation, "training": training, "target": target}
-    wanted = [name for name in DATASETS if name in only]
-    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
-        futures = {name: pool.submit(builders[name]) for name in wanted}
-        return {name: futures[name].result() for name in wanted}
+    return {"tuning": tuning, "validation": validation, "training": training, "target": target}
 
 
 def _parts(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -178,18 +191,20 @@ class Tuning:
     weights: list[float]
 
 
-def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int = settings.CV_FOLDS) -> Tuning:
-    """Pick alpha by contiguous-fold cross-validated R², then refit it on the whole set.
+def fold_moments(ds: Dataset, folds: int = settings.CV_FOLDS) -> dict[object, regression.Moments]:
+    """Per-fold sums of a labelled dataset for contiguous folds in (user_id, event_id) order.
 
-    Folds follow (user_id, event_id) order. Only the keys are numbered to
-    find the last key of each fold; the wide rows are then assigned to folds
-    by comparing keys, and one pass over them gives the per-fold sums every
-    alpha and fold needs.
+    Only the keys are numbered to find the last key of each fold; the wide
+    rows are then assigned to folds by comparing keys, and one pass over them
+    gives the sums every alpha and fold needs.
     """
     rows = ds.matrix.where(F.col("label").isNotNull())
-    per_fold = regression.moments(
-        rows.withColumn("_fold", regression.fold_by_keys(rows, ["user_id", "event_id"], folds)), ds.feature_cols, "label", "_fold"
-    )
+    fold = regression.fold_by_keys(rows, ["user_id", "event_id"], folds)
+    return regression.moments(rows.withColumn("_fold", fold), ds.feature_cols, "label", "_fold")
+
+
+def choose_alpha(per_fold: dict[object, regression.Moments], alphas: Sequence[float] = settings.ALPHA_GRID) -> Tuning:
+    """Best alpha by mean cross-validated R², refitted on all folds together (no Spark work)."""
     scores = regression.grid_search(per_fold, alphas)
     best = next(a for a, _, is_best in scores if is_best)
     total = sum(per_fold.values(), regression.Moments(0 * next(iter(per_fold.values())).matrix))
@@ -197,10 +212,19 @@ def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int
     return Tuning(best, scores, b, list(w))
 
 
+def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int = settings.CV_FOLDS) -> Tuning:
+    """Pick alpha by contiguous-fold cross-validated R², then refit it on the whole set."""
+    return choose_alpha(fold_moments(ds, folds), alphas)
+
+
+def training_moments(ds: Dataset) -> regression.Moments:
+    """Sums of a whole labelled dataset; a ridge fit for any alpha follows from them."""
+    return regression.moments(ds.matrix.where(F.col("label").isNotNull()), ds.feature_cols, "label")[None]
+
+
 def refit(ds: Dataset, alpha: float) -> tuple[float, list[float]]:
     """Ridge without intercept fitted on a whole labelled dataset."""
-    stats = regression.moments(ds.matrix.where(F.col("label").isNotNull()), ds.feature_cols, "label")
-    b, w = regression.ridge_solution(stats[None], alpha)
+    b, w = regression.ridge_solution(training_moments(ds), alpha)
     return b, list(w)
 
 
@@ -245,12 +269,20 @@ def run(
     from recolytics.sources.tsv import write_recommendations
 
     prep = prepare(inputs)
-    sets = build_datasets(prep, seed=seed)
-    tuned = tune(sets["tuning"], alphas)
-    ndcg = validation_ndcg(sets["validation"], tuned.weights)
-    log.info("best alpha %s, validation NDCG@%d %s", tuned.best_alpha, settings.TOP_K, ndcg)
-    _, weights = refit(sets["training"], tuned.best_alpha)
-    recs = materialize(recommend(sets["target"], weights), "recommendations")
+    build = dataset_builders(prep, seed=seed)
+    # Each thread builds one dataset and immediately takes the one pass over it
+    # that the model needs, so the factorizations, feature joins and sums of
+    # the four datasets overlap on the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        tuning = pool.submit(lambda: fold_moments(build["tuning"]()))
+        training = pool.submit(lambda: training_moments(build["training"]()))
+        validation = pool.submit(build["validation"])
+        target = pool.submit(build["target"])
+        tuned = choose_alpha(tuning.result(), alphas)
+        _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
+        ndcg = pool.submit(validation_ndcg, validation.result(), tuned.weights)
+        recs = materialize(recommend(target.result(), list(weights)), "recommendations")
+        log.info("best alpha %s, validation NDCG@%d %s", tuned.best_alpha, settings.TOP_K, ndcg.result())
     if output_path is not None:
         write_recommendations(recs, output_path)
     return recs.select("user_id", "event_id", "rank", "grade")
