@@ -65,3 +65,18 @@ def test_larger_rank_uses_the_batched_solver(spark, planted):
     model = factorization.fit_factors(planted, rank=3, passes=2)
     assert factorization.objective(planted, model) < factorization.objective(planted, zero_model(spark, model.mean))
     assert all(len(r.factors) == 3 for r in model.items.collect())
+
+
+def test_held_out_ratings_beat_the_mean(spark):
+    """Cells left out of the fit are predicted better than by the mean rating."""
+    rng = np.random.default_rng(5)
+    p, q = rng.normal(size=(60, 2)), rng.normal(size=(30, 2))
+    full = 2.0 + 0.6 * (p @ q.T) + rng.normal(scale=0.05, size=(60, 30))
+    cells = [(u, 500 + e, float(full[u, e])) for u in range(60) for e in range(30)]
+    held = set(rng.choice(len(cells), size=len(cells) // 5, replace=False).tolist())
+    train = spark.createDataFrame([c for i, c in enumerate(cells) if i not in held], "user_id long, event_id long, rating double")
+    test = spark.createDataFrame([c for i, c in enumerate(cells) if i in held], "user_id long, event_id long, rating double")
+    model = factorization.fit_factors(train, passes=10)
+    fitted = factorization.reconstruction_error(test, model).first().rmse
+    flat = factorization.reconstruction_error(test, zero_model(spark, model.mean)).first().rmse
+    assert fitted < 0.5 * flat
