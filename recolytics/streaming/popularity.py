@@ -29,6 +29,8 @@ def run_popularity(
     k: int = settings.TOP_K,
     files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    every: str | None = None,
+    timeout: float | None = None,
 ) -> DataFrame:
     """Stream the log from `source`, keep the top-k lists under `root`, and return the latest lists."""
     cand = candidates.select("event_id").distinct()
@@ -43,7 +45,7 @@ def run_popularity(
     def publish_top(snapshot: DataFrame, batch_id: int) -> None:
         tops.publish(top_lists(snapshot, cand, members, k), batch_id)
 
-    run_to_end(pairs, totals, f"{root}/checkpoint", publish_top)
+    run_to_end(pairs, totals, f"{root}/checkpoint", publish_top, every=every, timeout=timeout)
     if tops.latest_version() is None:
         empty = spark.createDataFrame([], PAIR_SCHEMA)
         return top_lists(empty, cand, members, k)

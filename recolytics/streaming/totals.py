@@ -163,9 +163,14 @@ def run_totals(
     build: Callable[[DataFrame], tuple[DataFrame, list[str], str]],
     files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    every: str | None = None,
+    timeout: float | None = None,
 ) -> DataFrame:
-    """Run one of the total jobs from `source` with state and output under `root`; return the totals."""
+    """Run one of the total jobs from `source` with state and output under `root`; return the totals.
+
+    Calling it again with the same `root` continues from the saved progress.
+    """
     aggregated, keys, schema = build(action_stream(spark, source, files_per_trigger, file_glob))
     table = VersionedTable(spark, f"{root}/table", keys, schema)
-    run_to_end(aggregated, table, f"{root}/checkpoint")
+    run_to_end(aggregated, table, f"{root}/checkpoint", every=every, timeout=timeout)
     return table.read()
