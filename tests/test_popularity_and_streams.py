@@ -107,3 +107,15 @@ def test_stream_popularity_equals_batch(spark, sf0001, stream_dir):
                          files_per_trigger=2)
     want = jobs.popularity_top20(spark, sf0001)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_stream_on_an_interval_stops_after_its_timeout(spark, sf0001, stream_dir):
+    folder, pieces = stream_dir
+    for i in range(4):
+        write_piece(folder, pieces, i)
+    root = work_path(spark, "test-interval")
+    got = totals.run_totals(spark, folder, root, totals.member_totals, files_per_trigger=2, every="1 second", timeout=20)
+    from recolytics.plans.reference_sql import reference_sql
+    from tests.compare import assert_same
+
+    assert_same(got, sf0001, reference_sql("stream_member_action_totals"))
