@@ -1,8 +1,8 @@
 """Cleaning and imputation of members, events and the action log, and their denormalized join.
 
 Statistics (medians, the latest sign-up, the gender mode) are one-row global
-aggregates; they are broadcast to the rows they fill, so filling never
-shuffles the tables being cleaned.
+aggregates read as scalar subqueries, so filling never joins or shuffles the
+tables being cleaned.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import binary_code, parse_local_time
-from recolytics.operators.common import broadcast_if_bounded, join_dimension, one_row
+from recolytics.operators.common import broadcast_if_bounded, join_dimension, scalars
 
 AGE_LIMITS = ("female_age_lower", "female_age_upper", "male_age_lower", "male_age_upper")
 UPPER_LIMITS = ("female_age_upper", "male_age_upper")
@@ -51,25 +51,24 @@ def clean_members(
         F.col("prefecture").alias("residence"),
         "created_on",
     )
-    stats = one_row(
+    stats = scalars(
         profiles.agg(
-            F.median("age").alias("_age"),
+            F.median("age").alias("age"),
             F.when(F.count_if(F.col("gender") == 0) >= F.count_if(F.col("gender") == 1), F.lit(0))
             .otherwise(F.lit(1))
-            .alias("_gender"),
-            F.max("created_on").alias("_created_on"),
+            .alias("gender"),
+            F.max("created_on").alias("created_on"),
         )
     )
     return (
         known_users(actions, members, targets)
         .join(profiles, "user_id", "left")
-        .crossJoin(stats)
         .select(
             "user_id",
-            F.coalesce("age", "_age").cast("double").alias("age"),
-            F.coalesce("gender", "_gender").cast("int").alias("gender"),
+            F.coalesce("age", stats["age"]).cast("double").alias("age"),
+            F.coalesce("gender", stats["gender"]).cast("int").alias("gender"),
             F.coalesce("residence", F.lit(default_residence)).alias("residence"),
-            F.coalesce("created_on", "_created_on").alias("created_on"),
+            F.coalesce("created_on", stats["created_on"]).alias("created_on"),
         )
     )
 
@@ -91,24 +90,24 @@ def clean_events(events: DataFrame) -> DataFrame:
     lower limits stay missing. Missing prices take the median price (0 is a real
     price). The publication text is parsed and the free-text description dropped.
     """
-    first = one_row(events.agg(*[F.median(c).alias(f"_m_{c}") for c in AGE_LIMITS + PRICES]))
-    step1 = events.crossJoin(first).select(
+    first = scalars(events.agg(*[F.median(c).alias(c) for c in AGE_LIMITS + PRICES]))
+    step1 = events.select(
         "event_id",
         *[
-            F.when(F.col(c) == 0, F.col(f"_m_{c}")).otherwise(F.col(c)).alias(c)
+            F.when(F.col(c) == 0, first[c]).otherwise(F.col(c)).alias(c)
             for c in AGE_LIMITS
         ],
         "event_start_at",
         parse_local_time("first_published_at").alias("first_published_at"),
         "prefecture",
-        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in PRICES],
+        *[F.coalesce(F.col(c), first[c]).alias(c) for c in PRICES],
         "interest",
     )
-    second = one_row(step1.agg(*[F.median(c).alias(f"_m_{c}") for c in UPPER_LIMITS]))
-    return step1.crossJoin(second).select(
+    second = scalars(step1.agg(*[F.median(c).alias(c) for c in UPPER_LIMITS]))
+    return step1.select(
         "event_id",
         *[
-            F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) if c in UPPER_LIMITS else F.col(c)
+            F.coalesce(F.col(c), second[c]).alias(c) if c in UPPER_LIMITS else F.col(c)
             for c in AGE_LIMITS
         ],
         "event_start_at",

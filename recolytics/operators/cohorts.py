@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import at_time, floor_weeks, weight_sum
-from recolytics.operators.common import broadcast_if_bounded, materialize, one_row, with_position
+from recolytics.operators.common import broadcast_if_bounded, materialize, scalars, with_position
 
 LOG_ORDER = ("time_stamp", "user_id", "event_id", "action_type", "num_of_people", "total_price")
 
@@ -51,8 +51,8 @@ def split_by_ratio(
     """
     timed = actions.where(F.col("time_stamp").isNotNull())
     numbered = with_position(timed, [F.col(c).asc_nulls_first() for c in order])
-    n = one_row(numbered.agg(F.count(F.lit(1)).alias("_n")))
-    bounded = numbered.crossJoin(n).withColumn("_h", F.floor(F.col("_n") * F.lit(ratio)))
+    n = scalars(numbered.agg(F.count(F.lit(1)).alias("n")))["n"]
+    bounded = numbered.withColumn("_n", n).withColumn("_h", F.floor(F.col("_n") * F.lit(ratio)))
     history = F.col("position") <= F.col("_h")
     if not overlap:
         out = bounded.withColumn("split", F.when(history, F.lit("history")).otherwise(F.lit("labels")))
@@ -87,15 +87,15 @@ def active_members(actions: DataFrame) -> DataFrame:
     """Members with at least as many actions as the log spans whole weeks.
 
     Counts rows with a known action type; the week span comes from the same log.
-    One aggregate per member (partially aggregated before the shuffle) and a
-    broadcast one-row span.
+    One aggregate per member (partially aggregated before the shuffle) and the
+    span as a scalar subquery.
     """
-    span = one_row(log_span(actions).select("span_weeks"))
+    span = scalars(log_span(actions).select("span_weeks"))["span_weeks"]
     counts = actions.groupBy("user_id").agg(F.count("action_type").alias("action_count"))
     return (
-        counts.crossJoin(span)
+        counts.withColumn("span_weeks", span.cast("bigint"))
         .where(F.col("action_count") >= F.col("span_weeks"))
-        .select("user_id", "action_count", F.col("span_weeks").cast("bigint"))
+        .select("user_id", "action_count", "span_weeks")
     )
 
 
@@ -114,11 +114,7 @@ def sample_members(
     population = actions.select("user_id").distinct()
     keyed = population.withColumn("_key", F.xxhash64(F.lit(seed), F.col("user_id")))
     numbered = with_position(keyed, ["_key", "user_id"], name="_pos")
-    return (
-        numbered.crossJoin(one_row(size.select(F.col("n").alias("_n"))))
-        .where(F.col("_pos") <= F.col("_n"))
-        .select("user_id")
-    )
+    return numbered.where(F.col("_pos") <= scalars(size.select("n"))["n"]).select("user_id")
 
 
 def distinct_count(df: DataFrame, key: str = "user_id") -> DataFrame:
@@ -147,9 +143,9 @@ def popular_events(
     weights are per-event sums.
     """
     weights = event_weights(actions.join(cohort.select("user_id"), "user_id", "left_semi"))
-    threshold = one_row(weights.agg(F.percentile("weight", percentile).alias("threshold")))
+    threshold = scalars(weights.agg(F.percentile("weight", percentile).alias("threshold")))["threshold"]
     return (
-        weights.crossJoin(threshold)
+        weights.withColumn("threshold", threshold)
         .where(F.col("weight") >= F.col("threshold"))
         .select("event_id", "weight", "threshold")
     )

@@ -91,9 +91,14 @@ def join_dimension(
     return hot_part.unionByName(rest)
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a global aggregate (exactly one row) for broadcast; its size is fixed."""
-    return F.broadcast(df)
+def scalars(aggregate: DataFrame) -> Column:
+    """The single row of a global aggregate as a struct-valued scalar subquery.
+
+    Spark runs the aggregate once, before the query that uses it, and inlines
+    the values; every field read from the struct shares that one run. No join
+    is needed to put a statistic next to the rows it fills.
+    """
+    return aggregate.select(F.struct(*aggregate.columns).alias("_s")).scalar()
 
 
 def with_position(

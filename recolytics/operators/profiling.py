@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import one_row
+from recolytics.operators.common import scalars
 
 
 def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame:
@@ -23,8 +23,8 @@ def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
-    b = one_row(bounds.select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w")))
-    lo, w, x_ = F.col("_lo"), F.col("_w"), F.col("x")
+    b = scalars(bounds.select(F.col("_lo").alias("lo"), ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("w")))
+    lo, w, x_ = b["lo"], b["w"], F.col("x")
     guess = F.least(F.greatest(F.floor((x_ - lo) / w) + 1, F.lit(1)), F.lit(bins)).cast("int")
 
     def lower(b):
@@ -41,18 +41,17 @@ def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame
         .otherwise(guess)
     )
     counted = (
-        x.crossJoin(b)
-        .select(fixed.alias("bin"))
+        x.select(fixed.alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     spark = values.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(b)
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counted, "bin", "left").select(
         F.lit(name).alias("histogram"),
         "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
-        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"),
+        (lo + (F.col("bin") - 1) * w).alias("lower"),
+        (lo + F.col("bin") * w).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 

@@ -104,7 +104,7 @@ def ndcg(
     if by:
         joined = model.join(ideal, list(by), "outer")
     else:
-        joined = model.crossJoin(ideal)
+        joined = model.withColumn("_ideal", ideal.select("_ideal").scalar())
     return joined.select(
         *by,
         F.when(F.col("_ideal") != 0, F.col("_model") / F.col("_ideal")).alias(name),

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import one_row, with_position
+from recolytics.operators.common import scalars, with_position
 
 # Above this many features the sums are built per task with NumPy instead of
 # one Spark aggregate expression per matrix entry.
@@ -254,19 +254,19 @@ def unit_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Z-score each column with its mean and population standard deviation; sd 0 gives 0."""
-    stats = one_row(
+    stats = scalars(
         df.agg(
-            *[F.avg(c).alias(f"_mu_{c}") for c in columns],
-            *[F.stddev_pop(c).alias(f"_sd_{c}") for c in columns],
+            *[F.avg(c).alias(f"mu_{i}") for i, c in enumerate(columns)],
+            *[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(columns)],
         )
     )
-    return df.crossJoin(stats).select(
+    return df.select(
         *[c for c in df.columns if c not in columns],
         *[
-            F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
+            F.when(stats[f"sd_{i}"] > 0, (F.col(c) - stats[f"mu_{i}"]) / stats[f"sd_{i}"])
             .otherwise(F.lit(0.0))
             .alias(c)
-            for c in columns
+            for i, c in enumerate(columns)
         ],
     )
 
