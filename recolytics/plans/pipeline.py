@@ -263,8 +263,9 @@ def run(
 ) -> DataFrame:
     """End-to-end: raw inputs to graded top-k recommendations per target member.
 
-    Logs the chosen alpha and the validation NDCG@20; writes the headerless
-    TSV to `output_path` when given.
+    With `output_path`, writes the headerless TSV there and the chosen alpha
+    with the validation NDCG@20 as one JSON line to `<output_path>_report`;
+    both are also logged.
     """
     from recolytics.sources.tsv import write_recommendations
 
@@ -282,7 +283,11 @@ def run(
         _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
         ndcg = pool.submit(validation_ndcg, validation.result(), tuned.weights)
         recs = materialize(recommend(target.result(), list(weights)), "recommendations")
-        log.info("best alpha %s, validation NDCG@%d %s", tuned.best_alpha, settings.TOP_K, ndcg.result())
+        report = (tuned.best_alpha, ndcg.result())
+        log.info("best alpha %s, validation NDCG@%d %s", report[0], settings.TOP_K, report[1])
     if output_path is not None:
         write_recommendations(recs, output_path)
+        recs.sparkSession.createDataFrame([report], "best_alpha double, ndcg_at_20 double").coalesce(1).write.mode(
+            "overwrite"
+        ).json(output_path.rstrip("/") + "_report")
     return recs.select("user_id", "event_id", "rank", "grade")

@@ -167,3 +167,19 @@ def test_preview_and_concat(spark, sf0001):
     head = ranking.preview_rows(top, ["user_id", "event_id"], 5).collect()
     assert len(head) == 5 and head == sorted(head, key=lambda r: (r.user_id, r.event_id))
     assert ranking.concat_results([top, top]).count() == 2 * top.count()
+
+
+def test_pipeline_writes_the_file_and_its_report(spark, sf0001):
+    import glob
+    import json
+    import tempfile
+
+    from recolytics.plans import pipeline
+    from recolytics.sources.tables import load_inputs
+
+    out = tempfile.mkdtemp(prefix="pipeline-out-") + "/submission"
+    recs = pipeline.run(load_inputs(spark, sf0001), output_path=out).collect()
+    lines = [line for path in glob.glob(out + "/part-*") for line in open(path, encoding="utf-8") if line.strip()]
+    assert len(lines) == len(recs)
+    report = [json.loads(line) for path in glob.glob(out + "_report/part-*") for line in open(path, encoding="utf-8")]
+    assert len(report) == 1 and report[0]["best_alpha"] in (5.0, 6.0, 7.0, 8.0, 9.0)
