@@ -25,3 +25,15 @@ def test_grades_never_fall_as_the_score_rises(spark, scores):
     grades = [g for _, g in rows]
     assert grades == sorted(grades)
     assert all(0 <= g <= 3 for g in grades)
+
+
+def test_onehot_column_names_differ_ignoring_case():
+    from recolytics.operators.features import event_onehot_columns
+
+    # Made-up theme labels that differ only by case, space or width.
+    vocab = [("interest", "Wine"), ("interest", "wine"), ("interest", "wine "), ("interest", "ワイン"), ("interest", "ﾜｲﾝ"),
+             ("fl", "30"), ("fl", "37.5")]
+    cols = event_onehot_columns(vocab, ["fl", "interest"])
+    names = [c[2] for c in cols]
+    assert len({n.lower() for n in names}) == len(names) == len(vocab)
+    assert all(n.replace("_", "").isalnum() for n in names)
