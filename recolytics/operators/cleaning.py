@@ -130,7 +130,12 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     )
 
 
-def enrich_actions(actions: DataFrame, clean_event_table: DataFrame, clean_member_table: DataFrame) -> DataFrame:
+def enrich_actions(
+    actions: DataFrame,
+    clean_event_table: DataFrame,
+    clean_member_table: DataFrame,
+    max_broadcast_rows: int = settings.MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Every action with its cleaned event attributes and its actor's cleaned profile.
 
     Left joins on explicit keys: a null or unknown event id keeps the action with
@@ -140,9 +145,9 @@ def enrich_actions(actions: DataFrame, clean_event_table: DataFrame, clean_membe
     otherwise joined with its hot keys split off (`join_dimension`).
     """
     event_cols = clean_event_table.drop("first_published_at")
-    with_events = join_dimension(clean_actions(actions), event_cols, "event_id")
+    with_events = join_dimension(clean_actions(actions), event_cols, "event_id", max_rows=max_broadcast_rows)
     return (
-        join_dimension(with_events, clean_member_table, "user_id")
+        join_dimension(with_events, clean_member_table, "user_id", max_rows=max_broadcast_rows)
         .select(
             "user_id", "event_id", "time_stamp", "action_type", "num_of_people", "total_price",
             *AGE_LIMITS, "event_start_at", "prefecture", *PRICES, "interest",

@@ -254,3 +254,15 @@ def test_dimension_join_splits_hot_keys(spark):
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str) == sorted(whole.collect(), key=str)
     inner = join_dimension(fact, dim, "k", "inner", max_rows=0)
     assert inner.count() == 62
+
+
+def test_enrichment_with_hot_keys_split_off(spark, sf001):
+    """The split join path, forced on real data with its festival event, gives the same rows."""
+    from recolytics.plans.reference_sql import reference_sql
+    from recolytics.sources.tables import load_inputs
+    from tests.compare import assert_same
+
+    i = load_inputs(spark, sf001)
+    members = cleaning.clean_members(i.members, i.actions, i.targets)
+    out = cleaning.enrich_actions(i.actions, cleaning.clean_events(i.events), members, max_broadcast_rows=0)
+    assert_same(out, sf001, reference_sql("enrich_actions"))
