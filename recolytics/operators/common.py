@@ -17,7 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Lineage cuts, factor tables between passes and stream progress live there,
     so every executor can read them back after a failure.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None  # sessions without a local SparkContext (Spark Connect) expose only the setting
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
