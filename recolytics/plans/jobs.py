@@ -297,6 +297,9 @@ def unpivot_age_limits(spark: SparkSession, path: str) -> DataFrame:
 
 def _fit(actions: DataFrame, **kw) -> tuple[factorization.FactorModel, DataFrame, DataFrame, DataFrame]:
     users, items = _training_cohorts(actions)
+    # the cohorts feed the ratings, the fit and the completed factor tables; write them once
+    users = materialize(users.select("user_id"), "cohorts", "users")
+    items = materialize(items.select("event_id"), "cohorts", "items")
     observed = ratings.observed_ratings(actions, users, items)
     model = factorization.fit_factors(observed, users, items, **kw)
     return model, users, items, observed
