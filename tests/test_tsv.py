@@ -40,3 +40,20 @@ def test_recommendation_file_groups_members_best_first(spark):
     for user, event, _ in lines:
         by_user.setdefault(user, []).append(event)
     assert by_user == {"1": ["11", "12", "13"], "2": ["21", "20"]}
+
+
+def test_declared_schemas_match_the_tables(spark, sf0001):
+    from recolytics.sources.tables import SCHEMAS, read_table
+
+    for name, schema in SCHEMAS.items():
+        df = read_table(spark, sf0001, name)
+        assert df.schema == schema
+        assert df.limit(1).count() == 1
+
+
+def test_approximate_quantile_is_a_value_of_the_column(spark):
+    from recolytics.operators.approx import approx_quantile
+
+    df = spark.createDataFrame([(float(v),) for v in range(1, 101)] + [(None,)], "x double")
+    q = approx_quantile(df, "x", 0.9).first().quantile
+    assert 89.0 <= q <= 91.0
