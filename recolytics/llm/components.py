@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import materialize
+from recolytics.llm.storage import written
 
 
 def connected_components(links: DataFrame, source: str = "a", target: str = "b") -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, source: str = "a", target: str = "b")
     aggregated before they are shuffled, so a node with very many links is no
     hot spot, and every pass is written to the shared folder.
     """
-    edges = materialize(
+    edges = written(
         links.where(F.col(source) != F.col(target))
         .select(F.greatest(source, target).alias("u"), F.least(source, target).alias("v"))
         .distinct(),
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, source: str = "a", target: str = "b")
         large = large.distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         hung = large.join(lowest, "u")
-        edges = materialize(
+        edges = written(
             hung.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest).distinct(), "links"
         )
         state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolytics.llm.components import connected_components
-from recolytics.operators.common import materialize
+from recolytics.llm.storage import written
 
 # Percent of a set, beyond what two similar sets may differ in, that the hash-order prefix also covers.
 # Similar documents share that many prefix tokens, so one that shares fewer with all others has no similar one.
@@ -170,7 +170,7 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
     rule = rule or Similarity()
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    heads = materialize(
+    heads = written(
         rows.mapInArrow(_prefixes(rule), f"doc_id {id_type}, size bigint, signature bigint, prefix array<bigint>"),
         "ngram-heads",
     )
@@ -178,19 +178,20 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
     copies = heads.join(equal, ["size", "signature"]).select("doc_id", "first")
 
     chosen = _sharing_documents(heads, rule).join(copies, "doc_id").select(F.col("first").alias("doc_id")).distinct()
+    chosen = written(chosen, "ngram-chosen")
     texts = rows.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(texts.mapInArrow(_sets(rule), f"doc_id {id_type}, tokens array<bigint>"), "ngram-sets")
-    rare = materialize(_rare_prefixes(sets, rule), "ngram-prefixes")
+    sets = written(texts.mapInArrow(_sets(rule), f"doc_id {id_type}, tokens array<bigint>"), "ngram-sets")
+    rare = written(_rare_prefixes(sets, rule), "ngram-prefixes")
 
     hubs = rare.groupBy("token").agg(F.min(F.struct("own", "doc_id", "size", "low", "high")).alias("hub"), F.count("doc_id").alias("n"))
     hubs = hubs.where("n > 1").select("token", "hub")
     sizes_fit = F.expr("size BETWEEN hub.low AND hub.high AND hub.size BETWEEN low AND high")
     stars = rare.join(hubs, "token").where(sizes_fit & (F.col("doc_id") != F.col("hub.doc_id")))
     stars = stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialize(_similar(stars, sets, rule), "ngram-links")
+    links = written(_similar(stars, sets, rule), "ngram-links")
 
     groups = connected_components(links)
-    placed = materialize(
+    placed = written(
         rare.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
         "ngram-placed",
     )
