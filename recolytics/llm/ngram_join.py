@@ -9,6 +9,7 @@ documents that share a prefix token under both orders are compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -125,7 +126,7 @@ def _sharing_documents(heads: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _rare_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """(token, doc_id, size, low, high) for the rarest shared tokens of every set.
+    """(token, spread, doc_id, size, low, high, own) for the rarest shared tokens of every set.
 
     Tokens that no other set has are certain differences. They use up prefix
     places, and they bound the sizes (low to high) that a similar set can have.
@@ -144,7 +145,7 @@ def _rare_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
         .withColumn("low", F.ceil(F.col("size") * t / 100))
         .withColumn("high", F.floor((F.col("size") - F.col("own")) * (100 + t) / t - F.col("size")))
         .where("low <= high")
-        .select("token", "doc_id", "size", "low", "high", "own")
+        .select("token", "spread", "doc_id", "size", "low", "high", "own")
     )
 
 
@@ -162,7 +163,7 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
     linked with nothing; rows that repeat an id count as copies of it. Returns
     doc_id, n_shingles and component_id, one row for each row of `docs`.
 
-    Every token names a hub, the document with the fewest tokens of its own;
+    Every token names hubs, the documents with the fewest tokens of their own;
     the others are first compared with their hubs, which joins most groups with
     few comparisons. Then only documents that share a token but are not yet in
     one group are compared with each other, so no possible link is left out.
@@ -183,20 +184,22 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
     sets = written(texts.mapInArrow(_sets(rule), f"doc_id {id_type}, tokens array<bigint>"), "ngram-sets")
     rare = written(_rare_prefixes(sets, rule), "ngram-prefixes")
 
-    hubs = rare.groupBy("token").agg(F.min(F.struct("own", "doc_id", "size", "low", "high")).alias("hub"), F.count("doc_id").alias("n"))
-    hubs = hubs.where("n > 1").select("token", "hub")
+    # similar sets lie in the same or in neighbouring bands of sizes, so each band of a token has its hub
+    banded = rare.withColumn("band", F.floor(F.log("size") / F.lit(math.log(100 / rule.percent))))
+    hubs = banded.groupBy("token", "band").agg(F.min(F.struct("own", "doc_id", "size", "low", "high")).alias("hub"))
     sizes_fit = F.expr("size BETWEEN hub.low AND hub.high AND hub.size BETWEEN low AND high")
-    stars = rare.join(hubs, "token").where(sizes_fit & (F.col("doc_id") != F.col("hub.doc_id")))
-    stars = stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = banded.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).join(hubs, ["token", "band"])
+    stars = stars.where(sizes_fit & (F.col("doc_id") != F.col("hub.doc_id")))
+    stars = written(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "ngram-stars")
     links = written(_similar(stars, sets, rule), "ngram-links")
 
     groups = connected_components(links)
-    placed = written(
-        rare.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
-        "ngram-placed",
-    )
-    hub_group = placed.join(hubs.select("token", F.col("hub.doc_id").alias("doc_id")), ["token", "doc_id"])
-    hub_group = hub_group.select("token", F.col("component").alias("main"))
+    heads_of = rare.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("spread", "token")))["token"].alias("head"))
+    component = F.coalesce("component", "doc_id")
+    known = heads_of.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", component)
+    placed = written(rare.join(known, "doc_id"), "ngram-placed")
+    first_hubs = hubs.groupBy("token").agg(F.min("hub").alias("hub")).select("token", F.col("hub.doc_id").alias("doc_id"))
+    hub_group = placed.join(first_hubs, ["token", "doc_id"]).select("token", F.col("component").alias("main"))
     # of documents that share a token, those outside the hub's group meet all that are not in their own
     outside = placed.join(hub_group, "token").where("component != main").alias("x")
     others = placed.join(hub_group, "token").alias("y")
@@ -205,7 +208,8 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
         " AND x.size BETWEEN y.low AND y.high AND y.size BETWEEN x.low AND x.high"
     )
     ids = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    rest = outside.join(others, apart).select(*ids).distinct()
+    once = F.array_intersect("x.head", "y.head")[0] == F.col("x.token")  # a pair counts at its rarest common token
+    rest = outside.join(others, apart & once).select(*ids).distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _similar(rest.join(tested, ["a", "b"], "left_anti"), sets, rule)
 
