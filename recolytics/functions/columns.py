@@ -38,8 +38,8 @@ def grade(score: str | Column, thresholds: Sequence[float] = settings.GRADE_THRE
     return expr.otherwise(F.lit(len(thresholds)))
 
 
-_DATETIME_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"
-_DATE_TEXT = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+_DATETIME_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):([0-5]\d)\z"
+_DATE_TEXT = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 
 
 def parse_local_time(text: str | Column) -> Column:

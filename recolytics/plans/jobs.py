@@ -139,38 +139,39 @@ def region_flow_counts(spark: SparkSession, path: str) -> DataFrame:
 def event_conversion_rates(spark: SparkSession, path: str) -> DataFrame:
     """Per catalogue event: distinct viewers, bookmarkers and applicants, and the shares of viewers who go on.
 
-    Distinct members are counted per (event, action type) after a pre-aggregation
-    to one row per (event, type, member), so the festival event's many rows are
-    reduced in every task before they move.
+    The log is first reduced to one row of three flags per event and member,
+    so the festival event's many rows shrink in every task before they move.
+    A member who bookmarked without ever viewing counts in no share.
     """
     i = _inputs(spark, path)
+    did = {"viewed": 1, "bookmarked": 2, "applied": 3}
     per_member = (
         i.actions.where(F.col("event_id").isNotNull() & F.col("action_type").isin(1, 2, 3))
-        .select("event_id", "action_type", "user_id")
-        .distinct()
+        .groupBy("event_id", "user_id")
+        .agg(*[F.bool_or(F.col("action_type") == t).alias(n) for n, t in did.items()])
     )
-    counts = per_member.groupBy("event_id").agg(
-        *[F.count_if(F.col("action_type") == t).alias(n) for t, n in ((1, "viewers"), (2, "bookmarkers"), (3, "applicants"))]
-    )
-    out = i.events.select("event_id").join(counts, "event_id", "left").fillna(0, ["viewers", "bookmarkers", "applicants"])
+    went_on = {"viewers": "viewed", "bookmarkers": "bookmarked", "applicants": "applied",
+               "then_bookmarked": "viewed AND bookmarked", "then_applied": "viewed AND applied"}
+    counts = per_member.groupBy("event_id").agg(*[F.count_if(F.expr(e)).alias(n) for n, e in went_on.items()])
+    out = i.events.select("event_id").join(counts, "event_id", "left").fillna(0, list(went_on))
+    share = lambda n: F.when(F.col("viewers") > 0, F.col(n) / F.col("viewers"))
     return out.select(
         "event_id", "viewers", "bookmarkers", "applicants",
-        F.when(F.col("viewers") > 0, F.col("bookmarkers") / F.col("viewers")).alias("bookmark_rate"),
-        F.when(F.col("viewers") > 0, F.col("applicants") / F.col("viewers")).alias("apply_rate"),
+        share("then_bookmarked").alias("bookmark_rate"), share("then_applied").alias("apply_rate"),
     )
 
 
 def eligible_candidate_grid(spark: SparkSession, path: str) -> DataFrame:
     """Target × upcoming event pairs flagged by whether the member's age fits the event's limits for their gender.
 
-    Gender code 0 reads the women's limits, 1 the men's; a missing limit does
-    not restrict. The flag lets callers drop pairs the event would refuse.
+    Gender code 0 reads the women's limits, 1 the men's. The limits are those of
+    the raw catalogue: 0 and null mean that none was given, which restricts
+    nobody. The flag lets callers drop pairs the event would refuse.
     """
     i = _inputs(spark, path)
     members = _clean_members(i).select("user_id", "age", "gender")
-    events = cleaning.clean_events(i.events).select(
-        "event_id", "female_age_lower", "female_age_upper", "male_age_lower", "male_age_upper"
-    )
+    limits = ("female_age_lower", "female_age_upper", "male_age_lower", "male_age_upper")
+    events = i.events.select("event_id", *[F.nullif(F.col(c), F.lit(0.0)).alias(c) for c in limits])
     pairs = _target_grid(i).join(members, "user_id", "left").join(events, "event_id", "left")
     female = F.col("gender") == 0
     lower = F.when(female, F.col("female_age_lower")).otherwise(F.col("male_age_lower"))
@@ -670,11 +671,19 @@ def recommend_upcoming_events(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
+def _log_source(path: str) -> str:
+    """The log as a stream source, stored as one file or as a folder of part files.
+
+    A stream reads a single file only through a pattern.
+    """
+    return f"{path.rstrip('/')}/action_log.parque[t]"
+
+
 def _stream_totals(spark: SparkSession, path: str, name: str, build) -> DataFrame:
     from recolytics.operators.common import work_path
     from recolytics.streaming.totals import run_totals
 
-    return run_totals(spark, path, work_path(spark, "streams", name), build, file_glob="action_log.parquet")
+    return run_totals(spark, _log_source(path), work_path(spark, "streams", name), build)
 
 
 def stream_event_action_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -713,10 +722,9 @@ def stream_popularity_top20(spark: SparkSession, path: str) -> DataFrame:
     i = _inputs(spark, path)
     return run_popularity(
         spark,
-        path,
+        _log_source(path),
         work_path(spark, "streams", "popularity"),
         cohorts.upcoming_events(i.events),
         i.targets,
         settings.TOP_K,
-        file_glob="action_log.parquet",
     )
