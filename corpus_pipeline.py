@@ -16,9 +16,8 @@ from recolytics.operators.common import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
-    labels = language_id.identify_languages(docs)
-    known = labels.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= language_id.MIN_SCORE))
+    """Drop documents in which no language can be identified: those without a letter."""
+    known = language_id.identify_languages(docs).where(F.col("lang_pred") != language_id.UNKNOWN)
     return docs.join(known, "doc_id", "left_semi")
 
 

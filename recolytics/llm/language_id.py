@@ -26,8 +26,6 @@ BATCH = 256
 # Longer words are read in parts of so many bytes.
 MAX_WORD_BYTES = 24
 REMEMBERED_WORDS = 500_000
-# Documents whose best language has a lower mean probability have no identifiable language.
-MIN_SCORE = 0.4
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
