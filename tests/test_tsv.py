@@ -6,8 +6,8 @@ import glob
 import os
 import tempfile
 
-from recolytics.sources.tables import TARGET_MEMBERS
-from recolytics.sources.tsv import read_tsv, write_recommendations
+from recolytics.sources.tables import SCHEMAS, load_inputs
+from recolytics.sources.tsv import load_tsv_inputs, read_tsv, write_recommendations
 from pyspark.sql import types as T
 
 
@@ -20,8 +20,34 @@ def test_read_tsv_with_null_tokens(spark):
     ])
     rows = sorted(read_tsv(spark, folder, schema, null_values=("", "NA")).collect())
     assert [tuple(r) for r in rows] == [(1, "女性", 30.0), (2, None, None), (3, "男性", None)]
-    plain = read_tsv(spark, os.path.join(folder, "'log.tsv'.txt"), TARGET_MEMBERS.add("gender", T.StringType()).add("age", T.StringType()))
-    assert plain.count() == 3
+    text = T.StructType([T.StructField("age", T.StringType()), T.StructField("user_id", T.LongType())])
+    plain = read_tsv(spark, os.path.join(folder, "'log.tsv'.txt"), text)
+    assert sorted(tuple(r)[::-1] for r in plain.collect()) == [(1, "30"), (2, None), (3, "NA")]
+
+
+def test_read_tsv_with_quotes_tabs_and_line_breaks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tsv-in-"), "events.tsv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('price\tdescription\tevent_id\n5\t"a ""quoted""\ttext\nin two lines"\t1\n6\tplain\t2\n')
+    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("description", T.StringType())])
+    rows = sorted(read_tsv(spark, path, schema, multi_line=True).collect())
+    assert [tuple(r) for r in rows] == [(1, 'a "quoted"\ttext\nin two lines'), (2, "plain")]
+
+
+def test_inputs_from_tsv_equal_the_tables(spark, sf0001):
+    tables = load_inputs(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="tsv-inputs-")
+    names = ("actions", "events", "members", "targets")
+    for name in names:
+        getattr(tables, name).write.csv(
+            os.path.join(folder, name), sep="\t", header=True, escape='"', ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+    read = load_tsv_inputs(spark, *[os.path.join(folder, name) for name in names])
+    for name in names:
+        a, b = getattr(tables, name).replace("", None), getattr(read, name)  # an empty field is a null
+        assert a.schema == b.schema
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
 def test_recommendation_file_groups_members_best_first(spark):
@@ -43,12 +69,9 @@ def test_recommendation_file_groups_members_best_first(spark):
 
 
 def test_declared_schemas_match_the_tables(spark, sf0001):
-    from recolytics.sources.tables import SCHEMAS, read_table
-
     for name, schema in SCHEMAS.items():
-        df = read_table(spark, sf0001, name)
-        assert df.schema == schema
-        assert df.limit(1).count() == 1
+        stored = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).schema
+        assert [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in schema]
 
 
 def test_approximate_quantile_is_a_value_of_the_column(spark):
