@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import at_time, floor_weeks, weight_sum
-from recolytics.operators.common import broadcast_if_bounded, materialize, scalars, with_position
+from recolytics.operators.common import broadcast_if_bounded, join_dimension, materialize, scalars, with_position
 
 LOG_ORDER = ("time_stamp", "user_id", "event_id", "action_type", "num_of_people", "total_price")
 
@@ -168,6 +168,12 @@ def upcoming_events(events: DataFrame, start: str = settings.TEST_CUTOFF) -> Dat
     return events_in_window(events, start).select("event_id", "event_start_at")
 
 
+def cohort_actions(actions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """The log rows of the given members on the given events; very active members and busy events are split."""
+    by_member = join_dimension(actions, users.select("user_id").distinct(), "user_id", "left_semi")
+    return join_dimension(by_member, items.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def pair_grid(users: DataFrame, items: DataFrame) -> DataFrame:
     """Every pairing of the distinct users with the distinct items.
 

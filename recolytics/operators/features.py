@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolytics.functions.columns import floor_days, number_text, type_count, weekday_name, weight_sum
+from recolytics.operators.cohorts import cohort_actions, pair_grid
 from recolytics.operators.common import broadcast_if_bounded, join_dimension
 
 ACTION_TYPES = (1, 2, 3)
@@ -151,24 +152,23 @@ def home_affinity(clean_member_table: DataFrame, history: DataFrame, clean_event
 
 
 def pair_features(
-    grid: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
     clean_member_table: DataFrame,
     clean_event_table: DataFrame,
     history: DataFrame,
     per_type: bool = True,
 ) -> DataFrame:
-    """Tenure in days at the event start, same prefecture, and the pair's action counts and weight.
+    """For users × items: tenure in days at the event start, same prefecture, and the pair's actions.
 
-    Only log rows of grid members and grid events are aggregated: both semi
-    joins run before the pair aggregate.
+    Only log rows of these members and events are aggregated: both semi joins
+    run before the pair aggregate.
     """
-    users = grid.select("user_id").distinct()
-    items = grid.select("event_id").distinct()
-    relevant = history.join(users, "user_id", "left_semi").join(items, "event_id", "left_semi")
-    stats = action_stats(relevant, ["user_id", "event_id"], per_type)
+    stats = action_stats(cohort_actions(history, users, items), ["user_id", "event_id"], per_type)
     events = clean_event_table.join(items, "event_id", "left_semi").select("event_id", "event_start_at", "prefecture")
     return _fill_actions(
-        grid.join(clean_member_table.select("user_id", "created_on", "residence"), "user_id", "left")
+        pair_grid(users, items)
+        .join(clean_member_table.select("user_id", "created_on", "residence"), "user_id", "left")
         .join(events, "event_id", "left")
         .join(stats, ["user_id", "event_id"], "left")
         .select(
@@ -242,6 +242,8 @@ def prefixed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
 
 def assemble_feature_matrix(
     grid: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
     clean_member_table: DataFrame,
     clean_event_table: DataFrame,
     history: DataFrame,
@@ -249,7 +251,7 @@ def assemble_feature_matrix(
     per_type: bool = True,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Member, event and pair features joined onto the grid as one wide numeric matrix.
+    """Member, event and pair features joined onto the grid of users × items as one wide numeric matrix.
 
     One join per grain instead of one per feature: member features (with the
     sign-up time, residence and home affinity the pair features need), event
@@ -260,8 +262,6 @@ def assemble_feature_matrix(
     dataset built with the same vocabulary has the same columns. Columns named
     in `carry` (such as a label) pass from the grid unchanged.
     """
-    users = grid.select("user_id").distinct()
-    items = grid.select("event_id").distinct()
     members = (
         prefixed(member_features(clean_member_table.join(users, "user_id", "left_semi"), history, per_type), ["user_id"], "m_")
         .join(clean_member_table.select("user_id", "created_on", "residence"), "user_id")
@@ -278,7 +278,7 @@ def assemble_feature_matrix(
         .join(wide_event_onehot(clean_event_table, vocab_columns), "event_id")
         .join(clean_event_table.select("event_id", "event_start_at", F.col("prefecture").alias("_venue")), "event_id")
     )
-    relevant = history.join(users, "user_id", "left_semi").join(items, "event_id", "left_semi")
+    relevant = cohort_actions(history, users, items)
     pairs = prefixed(action_stats(relevant, ["user_id", "event_id"], per_type), ["user_id", "event_id"], "p_")
     joined = (
         grid.select("user_id", "event_id", *carry)

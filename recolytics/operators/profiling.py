@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from recolytics.operators.common import scalars
 
 
-def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame:
+def histogram(values: DataFrame, column: str, bins: int, name: str, weight: str | None = None) -> DataFrame:
     """Equal-width counts of the non-null values, empty bins included.
 
     With lo, hi the smallest and largest value (lo − 0.5, hi + 0.5 when equal)
     and width w = (hi − lo) / bins, bin b covers [lo + (b−1)w, lo + bw); the
     last bin also holds hi. Values are counted per task before the shuffle, and
-    the result has exactly `bins` rows.
+    the result has exactly `bins` rows. With `weight`, a row counts as many
+    times as that column says.
     """
-    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    times = F.lit(1) if weight is None else F.col(weight)
+    x = values.select(F.col(column).cast("double").alias("x"), times.alias("times")).where(F.col("x").isNotNull())
     bounds = x.agg(F.min("x").alias("_lo0"), F.max("x").alias("_hi0")).select(
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
@@ -41,9 +43,9 @@ def histogram(values: DataFrame, column: str, bins: int, name: str) -> DataFrame
         .otherwise(guess)
     )
     counted = (
-        x.select(fixed.alias("bin"))
+        x.select(fixed.alias("bin"), "times")
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("times").alias("count"))
     )
     spark = values.sparkSession
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

@@ -95,12 +95,12 @@ def ndcg(
     """DCG of the given ranking divided by the DCG of the ideal one (labels descending).
 
     Both use the first k rows, or all rows if fewer. Null when the ideal DCG is 0.
-    The ideal order breaks label ties arbitrarily; equal labels give equal gains,
-    so the sum does not depend on it.
+    The ideal order is by label alone, so it needs no score; equal labels give
+    equal gains, so the sum does not depend on how ties are broken.
     """
     model = dcg(df, label, order, k, [form], by).withColumnRenamed(f"dcg_{form}", "_model")
-    ideal_order = [F.col(label).desc(), *_orders(order)]
-    ideal = dcg(df, label, ideal_order, k, [form], by).withColumnRenamed(f"dcg_{form}", "_ideal")
+    ideal = dcg(df.select(*by, label), label, [F.col(label).desc()], k, [form], by)
+    ideal = ideal.withColumnRenamed(f"dcg_{form}", "_ideal")
     if by:
         joined = model.join(ideal, list(by), "outer")
     else:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolytics.operators.cohorts import cohort_actions, pair_grid
+
 
 def strongest_action(actions: DataFrame) -> DataFrame:
     """Per (member, event): the largest non-null action type and the number of rows."""
@@ -17,22 +19,19 @@ def strongest_action(actions: DataFrame) -> DataFrame:
     )
 
 
-def attach_labels(grid: DataFrame, label_actions: DataFrame, name: str = "label") -> DataFrame:
-    """Label every grid pair with its strongest action in `label_actions`; 0 when unobserved.
+def attach_labels(users: DataFrame, items: DataFrame, label_actions: DataFrame, name: str = "label") -> DataFrame:
+    """Every pair of users × items with its strongest action in `label_actions`; 0 when unobserved.
 
-    The log is first reduced to grid members and events, then to one row per
+    The log is first reduced to these members and events, then to one row per
     pair, before the join onto the grid.
     """
-    users = grid.select("user_id").distinct()
-    items = grid.select("event_id").distinct()
     observed = (
-        label_actions.join(users, "user_id", "left_semi")
-        .join(items, "event_id", "left_semi")
+        cohort_actions(label_actions, users, items)
         .groupBy("user_id", "event_id")
         .agg(F.max("action_type").alias("_best"))
     )
-    return grid.join(observed, ["user_id", "event_id"], "left").select(
-        *[c for c in grid.columns], F.coalesce("_best", F.lit(0)).cast("int").alias(name)
+    return pair_grid(users, items).join(observed, ["user_id", "event_id"], "left").select(
+        "user_id", "event_id", F.coalesce("_best", F.lit(0)).cast("int").alias(name)
     )
 
 
@@ -43,9 +42,7 @@ def observed_ratings(actions: DataFrame, users: DataFrame, items: DataFrame) ->
     for action types 1..3.
     """
     return (
-        actions.where(F.col("action_type").isNotNull())
-        .join(users.select("user_id").distinct(), "user_id", "left_semi")
-        .join(items.select("event_id").distinct(), "event_id", "left_semi")
+        cohort_actions(actions.where(F.col("action_type").isNotNull()), users, items)
         .groupBy("user_id", "event_id")
         .agg(F.max("action_type").alias("rating"))
     )
@@ -65,11 +62,11 @@ def pivot_ratings(ratings: DataFrame, items: Sequence[int] | None = None, rating
     """One row per member and one column per event, 0 for unobserved cells.
 
     For bounded event lists only: the width is the number of events. When
-    `items` is not given Spark first finds the distinct events itself.
+    `items` is not given, the rated events are listed first.
     """
-    grouped = ratings.groupBy("user_id")
-    wide = grouped.pivot("event_id", list(items) if items is not None else None).agg(F.max(rating))
-    return wide.fillna(0)
+    if items is None:
+        items = [r.event_id for r in ratings.select("event_id").distinct().sort("event_id").collect()]
+    return ratings.groupBy("user_id").pivot("event_id", list(items)).agg(F.max(rating)).fillna(0)
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:

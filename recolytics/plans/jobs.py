@@ -8,6 +8,8 @@ and `prefecture_regions.parquet`. The jobs compose the operators of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from recolytics.plans import pipeline
 from recolytics.sources.tables import Inputs, load_inputs
 
 
+log = logging.getLogger(__name__)
+
+
 def _inputs(spark: SparkSession, path: str) -> Inputs:
     return load_inputs(spark, path)
 
@@ -97,7 +102,9 @@ def _target_grid(i: Inputs) -> DataFrame:
 def pair_features(spark: SparkSession, path: str) -> DataFrame:
     """Tenure, same prefecture and pair action statistics for each target × upcoming event."""
     i = _inputs(spark, path)
-    return features.pair_features(_target_grid(i), _clean_members(i), cleaning.clean_events(i.events), i.actions)
+    return features.pair_features(
+        i.targets, cohorts.upcoming_events(i.events), _clean_members(i), cleaning.clean_events(i.events), i.actions
+    )
 
 
 def home_prefecture_affinity(spark: SparkSession, path: str) -> DataFrame:
@@ -111,8 +118,10 @@ def assemble_feature_matrix(spark: SparkSession, path: str) -> DataFrame:
     i = _inputs(spark, path)
     events = cleaning.clean_events(i.events)
     vocab = features.fit_event_vocabulary(events)
+    upcoming = cohorts.upcoming_events(i.events)
     return features.assemble_feature_matrix(
-        _target_grid(i), _clean_members(i), events, cleaning.clean_actions(i.actions), vocab
+        _target_grid(i), i.targets.select("user_id"), upcoming.select("event_id"),
+        _clean_members(i), events, cleaning.clean_actions(i.actions), vocab,
     )
 
 
@@ -248,21 +257,20 @@ def strongest_action(spark: SparkSession, path: str) -> DataFrame:
     return ratings.strongest_action(_inputs(spark, path).actions)
 
 
-def _validation_grid(i: Inputs) -> DataFrame:
-    return cohorts.pair_grid(i.targets, cohorts.validation_events(i.events))
+def _validation_labels(i: Inputs) -> DataFrame:
+    later = cohorts.actions_from(i.actions, settings.VALIDATION_CUTOFF)
+    return ratings.attach_labels(i.targets, cohorts.validation_events(i.events), later)
 
 
 def attach_validation_labels(spark: SparkSession, path: str) -> DataFrame:
     """Target × validation-window events labelled with the strongest action from the cut-off on."""
-    i = _inputs(spark, path)
-    return ratings.attach_labels(
-        _validation_grid(i), cohorts.actions_from(i.actions, settings.VALIDATION_CUTOFF)
-    )
+    return _validation_labels(_inputs(spark, path))
 
 
 def _training_cohorts(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    users = cohorts.active_members(actions)
-    items = cohorts.popular_events(actions, users)
+    """Active members and popular events, written once because several steps read them."""
+    users = materialize(cohorts.active_members(actions).select("user_id"), "cohorts", "users")
+    items = materialize(cohorts.popular_events(actions, users).select("event_id"), "cohorts", "items")
     return users, items
 
 
@@ -298,9 +306,6 @@ def unpivot_age_limits(spark: SparkSession, path: str) -> DataFrame:
 
 def _fit(actions: DataFrame, **kw) -> tuple[factorization.FactorModel, DataFrame, DataFrame, DataFrame]:
     users, items = _training_cohorts(actions)
-    # the cohorts feed the ratings, the fit and the completed factor tables; write them once
-    users = materialize(users.select("user_id"), "cohorts", "users")
-    items = materialize(items.select("event_id"), "cohorts", "items")
     observed = ratings.observed_ratings(actions, users, items)
     model = factorization.fit_factors(observed, users, items, **kw)
     return model, users, items, observed
@@ -331,11 +336,9 @@ def training_curve(spark: SparkSession, path: str) -> DataFrame:
 
 def _popularity_list(i: Inputs) -> DataFrame:
     """Validation pairs with their label and the event's weight in the history before the cut-off."""
-    labelled = ratings.attach_labels(
-        _validation_grid(i), cohorts.actions_from(i.actions, settings.VALIDATION_CUTOFF)
-    )
+    labelled = _validation_labels(i)
     history = cohorts.history_before(i.actions, settings.VALIDATION_CUTOFF)
-    scores = history.join(labelled.select("event_id").distinct(), "event_id", "left_semi").groupBy("event_id").agg(
+    scores = join_dimension(history, cohorts.validation_events(i.events), "event_id", "left_semi").groupBy("event_id").agg(
         weight_sum("action_type").alias("score")
     )
     return labelled.join(scores, "event_id", "left").select(
@@ -415,19 +418,21 @@ def popularity_top20(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def _profile_sets(i: Inputs) -> list[tuple[str, DataFrame, str, int]]:
-    ages = i.actions.select("user_id").join(_clean_members(i).select("user_id", "age"), "user_id", "left")
+def _profile_sets(i: Inputs) -> list[tuple[str, DataFrame, str, int, str | None]]:
+    """(name, rows, column, bins, weight); an age counts once per action, from one row per member."""
+    per_member = i.actions.groupBy("user_id").agg(F.count(F.lit(1)).alias("actions"))
+    ages = per_member.join(_clean_members(i).select("user_id", "age"), "user_id")
     return [
-        ("member_age", i.members, "age", 30),
-        ("action_age", ages, "age", 30),
-        ("action_user_id", i.actions, "user_id", 1000),
-        ("action_event_id", i.actions, "event_id", 1000),
+        ("member_age", i.members, "age", 30, None),
+        ("action_age", ages, "age", 30, "actions"),
+        ("action_user_id", i.actions, "user_id", 1000, None),
+        ("action_event_id", i.actions, "event_id", 1000, None),
     ]
 
 
 def profile_histograms(spark: SparkSession, path: str) -> DataFrame:
     """Equal-width histograms of member age, age per action, and actions by user id and by event id."""
-    parts = [profiling.histogram(df, c, bins, name) for name, df, c, bins in _profile_sets(_inputs(spark, path))]
+    parts = [profiling.histogram(df, c, bins, name, times) for name, df, c, bins, times in _profile_sets(_inputs(spark, path))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -436,7 +441,7 @@ def profile_histograms(spark: SparkSession, path: str) -> DataFrame:
 
 def column_ranges(spark: SparkSession, path: str) -> DataFrame:
     """Smallest and largest value of each profiled column."""
-    return profiling.value_ranges([(n, df, c) for n, df, c, _ in _profile_sets(_inputs(spark, path))])
+    return profiling.value_ranges([(n, df, c) for n, df, c, *_ in _profile_sets(_inputs(spark, path))])
 
 
 # ---------------------------------------------------------------- approximate summaries
@@ -507,33 +512,40 @@ def ridge_fit(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "alpha double, feature string, weight double")
 
 
-def _activity_search(actions: DataFrame):
+def _activity_search(actions: DataFrame) -> pipeline.Tuning:
     rows = materialize(_activity_rows(actions), "activity_rows")
     folds = regression.fold_by_keys(rows, ["user_id", "event_id"], settings.CV_FOLDS)
-    per_fold = regression.moments(rows.withColumn("_fold", folds), ACTIVITY, "y", "_fold")
-    return rows, per_fold, regression.grid_search(per_fold, settings.ALPHA_GRID)
+    return pipeline.choose_alpha(regression.moments(rows.withColumn("_fold", folds), ACTIVITY, "y", "_fold"))
 
 
 def ridge_grid_search(spark: SparkSession, path: str) -> DataFrame:
-    """Mean 3-fold cross-validated R² of each alpha over contiguous folds, and the best alpha."""
-    _, _, scores = _activity_search(_inputs(spark, path).actions)
-    return spark.createDataFrame(scores, "alpha double, mean_r2 double, best boolean")
+    """Mean 3-fold cross-validated R² of each alpha over contiguous folds, and the best alpha.
+
+    The best alpha is refitted on all rows; its weights are logged.
+    """
+    tuned = _activity_search(_inputs(spark, path).actions)
+    log.info("alpha %s refitted on all rows: %s", tuned.best_alpha, dict(zip(ACTIVITY, tuned.weights)))
+    return spark.createDataFrame(tuned.scores, "alpha double, mean_r2 double, best boolean")
 
 
 def ridge_rank_candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Top 20 upcoming events per target by the tuned activity ridge, refitted on all pairs."""
+    """Top 20 upcoming events per target by the tuned activity ridge, refitted on all pairs.
+
+    A member's own term is the same for all events, so everyone's best events
+    are the ones with the highest event term, and only those are paired.
+    """
     i = _inputs(spark, path)
-    _, per_fold, scores = _activity_search(i.actions)
-    best = next(a for a, _, b in scores if b)
-    total = sum(per_fold.values(), regression.Moments(0 * next(iter(per_fold.values())).matrix))
-    _, w = regression.ridge_solution(total, best)
+    w = _activity_search(i.actions).weights
     typed = i.actions.where(F.col("action_type").isNotNull())
     member = typed.groupBy("user_id").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("member_activity"))
     event = typed.groupBy("event_id").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("event_activity"))
+    upcoming = cohorts.upcoming_events(i.events).select("event_id").distinct().join(event, "event_id", "left")
+    event_term = F.coalesce("event_activity", F.lit(0.0)) * F.lit(w[1])
+    best = materialize(ranking.first_k(upcoming, [event_term.desc(), "event_id"], settings.TOP_K), "best_events")
     scored = (
-        _target_grid(i)
+        cohorts.pair_grid(i.targets, best)
         .join(member, "user_id", "left")
-        .join(event, "event_id", "left")
+        .join(F.broadcast(best.select("event_id", "event_activity")), "event_id", "left")
         .withColumn("score", regression.linear_score(ACTIVITY, w))
     )
     top = ranking.top_k(scored, ["user_id"], [F.col("score").desc(), F.col("event_id").asc()], settings.TOP_K)

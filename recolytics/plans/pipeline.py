@@ -10,9 +10,9 @@ Datasets (all keyed by user_id, event_id):
 | target    | recommend     | all rows                     | none                       | target list                   | upcoming events             |
 
 Labels of the first three come from a factorization fitted to the label
-log's observed ratings on the dataset's grid. Every feature matrix is written
-once to the shared work folder and read back, so each is computed once, its
-lineage is cut, and a lost executor recomputes at most one stage.
+log's observed ratings on the dataset's grid. The cohorts and factor tables are
+written to the shared work folder; the wide feature matrices are not, since each
+is read by one or two passes and would take far more disk than its inputs.
 """
 
 from __future__ import annotations
@@ -74,6 +74,7 @@ def _labelled(
     items: DataFrame,
     mf: dict,
     label_source: str = "factorized",
+    per_type: bool = True,
 ) -> Dataset:
     """A labelled dataset: the features of users × items, labelled by a factorization of the label log.
 
@@ -87,36 +88,26 @@ def _labelled(
     """
     users = materialize(users.select("user_id"), "cohorts", name, "users")
     items = materialize(items.select("event_id"), "cohorts", name, "items")
-    grid = cohorts.pair_grid(users, items)
     if label_source == "observed":
-        labelled = ratings.attach_labels(grid, label_log).withColumn("label", F.col("label").cast("double"))
+        labelled = ratings.attach_labels(users, items, label_log).withColumn("label", F.col("label").cast("double"))
     else:
         observed = ratings.observed_ratings(label_log, users, items)
         model = factorization.fit_factors(observed, users, items, **mf)
-        labelled = factorization.predict(grid, model, "label")
+        labelled = factorization.complete_matrix(users, items, model, "label")
     matrix = features.assemble_feature_matrix(
-        labelled, prep.members, prep.events, history, prep.vocab, carry=["label"]
+        labelled, users, items, prep.members, prep.events, history, prep.vocab, per_type, carry=["label"]
     )
     return Dataset(name, matrix, features.feature_columns(matrix), True)
 
 
-def build_datasets(
-    prep: Prepared,
-    validation_cutoff: str = settings.VALIDATION_CUTOFF,
-    test_cutoff: str = settings.TEST_CUTOFF,
-    ratio: float = settings.HISTORY_RATIO,
-    seed: int = settings.SEED,
-    mf: dict | None = None,
-    only: Sequence[str] = DATASETS,
-    label_source: str = "factorized",
-) -> dict[str, Dataset]:
-    """Build the requested feature sets (and label sets) of the pipeline.
+def build_datasets(prep: Prepared, only: Sequence[str] = DATASETS, **options) -> dict[str, Dataset]:
+    """Build the requested feature sets (and label sets); `options` are those of `dataset_builders`.
 
     The datasets do not depend on each other, so their Spark jobs are
     submitted from one thread each and share the cluster; each factorization
     is a chain of small jobs that would otherwise leave most cores idle.
     """
-    builders = dataset_builders(prep, validation_cutoff, test_cutoff, ratio, seed, mf, label_source)
+    builders = dataset_builders(prep, **options)
     wanted = [name for name in DATASETS if name in only]
     with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
         futures = {name: pool.submit(builders[name]) for name in wanted}
@@ -131,31 +122,44 @@ def dataset_builders(
     seed: int = settings.SEED,
     mf: dict | None = None,
     label_source: str = "factorized",
+    per_type: bool = True,
+    overlap: bool = False,
 ) -> dict[str, Callable[[], Dataset]]:
-    """One function per dataset that builds it; they share nothing and may run concurrently."""
+    """One function per dataset that builds it; they share nothing and may run concurrently.
+
+    `mf` holds settings of the factorization. With `per_type=False` the action
+    counts ignore the action's type; with `overlap=True` the history and label
+    parts of a split by ratio have the same size and overlap.
+    """
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
     before = cohorts.history_before(prep.log, validation_cutoff)
 
+    def labelled(name: str, history: DataFrame, label_log: DataFrame, users: DataFrame, items: DataFrame) -> Dataset:
+        return _labelled(prep, name, history, label_log, users, items, mf, label_source, per_type)
+
     def tuning() -> Dataset:
-        hist, lab = _parts(cohorts.split_by_ratio(before, ratio))
+        hist, lab = _parts(cohorts.split_by_ratio(before, ratio, overlap))
         users = cohorts.active_members(lab)
-        return _labelled(prep, "tuning", hist, lab, users, cohorts.popular_events(lab, users), mf, label_source)
+        return labelled("tuning", hist, lab, users, cohorts.popular_events(lab, users))
 
     def validation() -> Dataset:
         lab = cohorts.actions_from(prep.log, validation_cutoff)
         users = cohorts.sample_members(lab, cohorts.distinct_count(prep.targets), seed)
         items = cohorts.validation_events(prep.events, validation_cutoff, test_cutoff)
-        return _labelled(prep, "validation", before, lab, users, items, mf, label_source)
+        return labelled("validation", before, lab, users, items)
 
     def training() -> Dataset:
-        hist, lab = _parts(cohorts.split_by_ratio(prep.log, ratio))
+        hist, lab = _parts(cohorts.split_by_ratio(prep.log, ratio, overlap))
         users = cohorts.active_members(lab)
-        return _labelled(prep, "training", hist, lab, users, cohorts.popular_events(lab, users), mf, label_source)
+        return labelled("training", hist, lab, users, cohorts.popular_events(lab, users))
 
     def target() -> Dataset:
-        grid = cohorts.pair_grid(prep.targets, cohorts.upcoming_events(prep.events, test_cutoff))
-        matrix = features.assemble_feature_matrix(grid, prep.members, prep.events, prep.log, prep.vocab)
+        items = cohorts.upcoming_events(prep.events, test_cutoff).select("event_id")
+        matrix = features.assemble_feature_matrix(
+            cohorts.pair_grid(prep.targets, items), prep.targets, items,
+            prep.members, prep.events, prep.log, prep.vocab, per_type,
+        )
         return Dataset("target", matrix, features.feature_columns(matrix), False)
 
     return {"tuning": tuning, "validation": validation, "training": training, "target": target}
@@ -259,10 +263,12 @@ def run(
     inputs: Inputs,
     output_path: str | None = None,
     alphas: Sequence[float] = settings.ALPHA_GRID,
-    seed: int = settings.SEED,
+    **options,
 ) -> DataFrame:
     """End-to-end: raw inputs to graded top-k recommendations per target member.
 
+    `options` are those of `dataset_builders`: the cut-off dates, the history
+    ratio, the seed, the factorization settings and how actions are counted.
     With `output_path`, writes the headerless TSV there and the chosen alpha
     with the validation NDCG@20 as one JSON line to `<output_path>_report`;
     both are also logged.
@@ -270,7 +276,7 @@ def run(
     from recolytics.sources.tsv import write_recommendations
 
     prep = prepare(inputs)
-    build = dataset_builders(prep, seed=seed)
+    build = dataset_builders(prep, **options)
     # Each thread builds one dataset and immediately takes the one pass over it
     # that the model needs, so the factorizations, feature joins and sums of
     # the four datasets overlap on the cluster.

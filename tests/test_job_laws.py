@@ -183,3 +183,20 @@ def test_pipeline_writes_the_file_and_its_report(spark, sf0001):
     assert len(lines) == len(recs)
     report = [json.loads(line) for path in glob.glob(out + "_report/part-*") for line in open(path, encoding="utf-8")]
     assert len(report) == 1 and report[0]["best_alpha"] in (5.0, 6.0, 7.0, 8.0, 9.0)
+
+
+def test_datasets_follow_other_dates_and_counting(spark, sf0001):
+    from recolytics.plans import pipeline
+    from recolytics.sources.tables import load_inputs
+
+    prep = pipeline.prepare(load_inputs(spark, sf0001))
+    sets = pipeline.build_datasets(
+        prep, only=("validation", "target"), validation_cutoff="2017-09-10 00:00:00", test_cutoff="2017-09-20 00:00:00",
+        label_source="observed", per_type=False,
+    )
+    starts = {r.event_id: str(r.event_start_at) for r in prep.events.select("event_id", "event_start_at").collect()}
+    validation = [starts[r.event_id] for r in sets["validation"].matrix.select("event_id").distinct().collect()]
+    target = [starts[r.event_id] for r in sets["target"].matrix.select("event_id").distinct().collect()]
+    assert validation and all("2017-09-10" <= s < "2017-09-20" for s in validation)
+    assert target and all(s >= "2017-09-20" for s in target)
+    assert sets["target"].matrix.where("m_count_type_1 != m_count_type_3").count() == 0

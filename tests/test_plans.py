@@ -53,3 +53,10 @@ def test_per_member_top_k_limits_before_the_shuffle(spark, sf0001):
 def test_group_statistics_aggregate_partially(spark, sf0001):
     text = plan(jobs.member_features(spark, sf0001))
     assert "partial_count" in text and "partial_sum" in text
+
+
+@pytest.mark.parametrize("name", ["pair_features", "assemble_feature_matrix", "attach_validation_labels"])
+def test_the_grid_is_built_once(spark, sf0001, name):
+    text = plan(getattr(jobs, name)(spark, sf0001))
+    tree = text.split("\n(1) ")[0]
+    assert tree.count("BroadcastNestedLoopJoin") == 1

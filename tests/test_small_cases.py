@@ -152,9 +152,9 @@ def test_tenure_rounds_down(spark):
         [(1, T(2017, 1, 1, 23), "a"), (2, T(2017, 1, 2, 3), "b")], "user_id long, created_on timestamp_ntz, residence string"
     )
     events = event_rows(spark, [{"event_id": 7, "event_start_at": T(2017, 1, 2, 1), "prefecture": "a"}])
-    grid = spark.createDataFrame([(1, 7), (2, 7)], "user_id long, event_id long")
     log = actions(spark, [])
-    out = {r.user_id: (r.tenure_days, r.same_location) for r in features.pair_features(grid, members, events, log).collect()}
+    pairs = features.pair_features(members, events, members, events, log).collect()
+    out = {r.user_id: (r.tenure_days, r.same_location) for r in pairs}
     assert out == {1: (0, 1), 2: (-1, 0)}
 
 
