@@ -163,7 +163,7 @@ class DocumentLabeller:
             self._learn(new)
         languages, scores = [], []
         for words in found:
-            if not any(map(str.isalpha, words)):
+            if not any(char.isalpha() for word in words for char in word):
                 languages.append(UNKNOWN)
                 scores.append(0.0)
                 continue
