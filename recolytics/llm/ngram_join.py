@@ -24,6 +24,8 @@ from recolytics.llm.storage import written
 # Percent of a set, beyond what two similar sets may differ in, that the hash-order prefix also covers.
 # Similar documents share that many prefix tokens, so one that shares fewer with all others has no similar one.
 EXTRA_PERCENT = 15
+# Rarest tokens of a document that travel with each of its prefix tokens, to count most pairs only once.
+HEAD_TOKENS = 16
 
 
 @dataclass(frozen=True)
@@ -193,11 +195,14 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
     stars = written(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "ngram-stars")
     links = written(_similar(stars, sets, rule), "ngram-links")
 
-    groups = connected_components(links)
-    heads_of = rare.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("spread", "token")))["token"].alias("head"))
-    component = F.coalesce("component", "doc_id")
-    known = heads_of.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", component)
-    placed = written(rare.join(known, "doc_id"), "ngram-placed")
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = rare.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    # a token whose documents are all in one group has no pairs left to compare
+    spans = grouped.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    grouped = written(grouped.join(spans.where("least != most").select("token"), "token"), "ngram-open")
+    by_rarity = F.sort_array(F.collect_list(F.struct("spread", "token")))["token"]
+    heads_of = grouped.groupBy("doc_id").agg(F.slice(by_rarity, 1, HEAD_TOKENS).alias("head"))
+    placed = written(grouped.join(heads_of, "doc_id"), "ngram-placed")
     first_hubs = hubs.groupBy("token").agg(F.min("hub").alias("hub")).select("token", F.col("hub.doc_id").alias("doc_id"))
     hub_group = placed.join(first_hubs, ["token", "doc_id"]).select("token", F.col("component").alias("main"))
     # of documents that share a token, those outside the hub's group meet all that are not in their own
@@ -208,7 +213,9 @@ def similar_groups(docs: DataFrame, rule: Similarity | None = None) -> DataFrame
         " AND x.size BETWEEN y.low AND y.high AND y.size BETWEEN x.low AND x.high"
     )
     ids = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    once = F.array_intersect("x.head", "y.head")[0] == F.col("x.token")  # a pair counts at its rarest common token
+    # a pair counts at its rarest common token; if that is not in both heads, `distinct` removes the repeats
+    common = F.array_intersect("x.head", "y.head")
+    once = (F.size(common) == 0) | (F.get(common, F.lit(0)) == F.col("x.token"))
     rest = outside.join(others, apart & once).select(*ids).distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _similar(rest.join(tested, ["a", "b"], "left_anti"), sets, rule)
