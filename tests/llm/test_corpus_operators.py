@@ -193,3 +193,10 @@ def test_each_stage_keeps_the_columns_and_drops_what_it_should(spark, odd_docs):
         kept = stage(spark, kept, "")
         assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 6, 8, 10, 11}
+
+
+def test_a_letter_beside_a_raised_digit_has_a_language():
+    labeller = language_id.DocumentLabeller(language_id.ByteGRU(2), ["de", "en"])
+    languages, _ = labeller.label(["m²", "²"])
+    assert languages[0] in ("de", "en")
+    assert languages[1] == language_id.UNKNOWN
