@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -157,6 +158,27 @@ def test_automaton_probabilities_sum_to_one():
     assert after_a + unseen * 10 ** automaton.failure[automaton.root[b"a"][1]] == pytest.approx(1)
 
 
+def test_scores_price_every_pair_whatever_the_automaton_holds(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(_WORDS, range(1, 11), k=30)) + f" once{i}" for i in range(40)]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, split = ({r.doc_id: r for r in language_model.score_documents(docs, s).collect()} for s in (1e-9, 0.05))
+    words, pairs = Counter(), Counter()
+    for i, text in enumerate(texts):
+        if not whole[i].held_out:
+            found = language_model.tokens(text)
+            words.update(found)
+            pairs.update(zip([language_model.END, *found], found))
+    automaton = language_model.build_automaton(words, pairs, words.total(), len(words))
+    for i, text in enumerate(texts):
+        score, _, unseen, *_ = automaton.read(language_model.tokens(text))
+        score += len(unseen) * language_model.smoothed(0, words.total(), len(words))
+        assert whole[i].score == pytest.approx(score)
+        assert split[i].score == pytest.approx(score)
+        assert split[i].base_score == pytest.approx(whole[i].base_score)
+        assert split[i].n_known == whole[i].n_known == whole[i].n_tokens - len(unseen)
+
+
 def test_only_aligned_long_blocks_leave_the_later_document(spark):
     shared = "these ten words stand in both of the two documents"
     docs = [(1, f"first\n{shared}\nend"), (2, f"second\n{shared}\nend\nlast"), (3, None), (4, "")]
