@@ -1,15 +1,16 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
-Documents meet through lines that more than one of them has. Each pair is
-aligned with patience diff, and the aligned common blocks are deleted from the
+Documents meet through lines, and through runs of lines, that more than one of
+them has. Each pair is aligned with patience diff, and the aligned common blocks are deleted from the
 later document. A line always stays in the first document that has it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,27 @@ def common_blocks(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return blocks
 
 
+def _runs(min_words: int):
+    """Hashes of the shortest runs of two or more lines with `min_words` words, from and up to each line.
+
+    Every line of a passage of so many words is in one of them that lies in the passage.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lines, words in zip(batch["lines"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                upto = [0, *accumulate(words)]
+                spans = set()
+                for i in range(len(lines)):
+                    spans.add((i, bisect_left(upto, upto[i] + min_words)))
+                    spans.add((bisect_right(upto, upto[i + 1] - min_words) - 1, i + 1))
+                found.append(list({hash(tuple(lines[i:j])) for i, j in spans if i >= 0 and i + 1 < j <= len(lines)}))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "runs": pa.array(found, pa.list_(pa.int64()))})
+
+    return run
+
+
 def _repeats(min_words: int):
     """Lines of the later document of each pair that lie in long enough common blocks."""
 
@@ -86,8 +108,9 @@ def _repeats(min_words: int):
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every document without the blocks of lines that it shares with an earlier one (smaller doc_id).
 
-    Each line refers a document to the first one that has the line, so widespread
-    lines make no more pairs than they have occurrences. Reads doc_id and text
+    Each line, and each run of lines just long enough to be deleted, refers a
+    document to the first one that has it, so widespread ones make no more pairs
+    than they have occurrences. Reads doc_id and text
     only; ids should be unique, and rows without an id are returned as they
     are. Null stays null, an empty text empty. Returns doc_id, text and the
     numbers of lines before and removed.
@@ -102,13 +125,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         ),
         "line-hashes",
     )
-    each = hashed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    runs = hashed.mapInArrow(_runs(min_words), f"doc_id {id_type}, runs array<bigint>")
+    each = hashed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).union(
+        runs.select("doc_id", F.explode("runs"))
+    )
     owners = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     pairs = written(each.join(owners, "line").where("doc_id != first").select("doc_id", "first").distinct(), "line-pairs")
 
     earlier = hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines"))
     both = pairs.join(hashed, "doc_id").join(earlier, "first").select("doc_id", "first_lines", "lines", "words")
-    id_type = rows.schema["doc_id"].dataType.simpleString()
     repeated = written(
         both.mapInArrow(_repeats(min_words), f"doc_id {id_type}, repeated array<int>")
         .select("doc_id", F.explode("repeated").alias("line"))

@@ -186,6 +186,13 @@ def test_only_aligned_long_blocks_leave_the_later_document(spark):
     assert {r.doc_id: r.text for r in rows} == {1: docs[0][1], 2: "second\nlast", 3: None, 4: ""}
 
 
+def test_a_passage_leaves_later_copies_though_its_lines_are_older(spark):
+    a, b = "eight short words that stand in this line", "eight other words that stand in that line"
+    texts = [f"{a}\none", f"{b}\ntwo", f"three\n{a}\n{b}", f"four\n{a}\n{b}\nend"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in rows.collect()} == {**dict(enumerate(texts)), 3: "four\nend"}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 16)) + 0.0
