@@ -1,7 +1,8 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
 Documents meet through lines, and through runs of lines, that more than one of
-them has. Each pair is aligned with patience diff, and the aligned common blocks are deleted from the
+them has. Each pair is aligned with patience diff, or by the longest common run
+where no line is unique, and the aligned common blocks are deleted from the
 later document. A line always stays in the first document that has it.
 """
 
@@ -41,8 +42,55 @@ def _anchors(a: Sequence[int], b: Sequence[int], lo_a: int, hi_a: int, lo_b: int
     return run[::-1]
 
 
-def common_blocks(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Ranges of lines of `b` that patience diff aligns with equal lines of `a`, in order."""
+def _longest_run(a: Sequence[int], b: Sequence[int], words: Sequence[int]) -> tuple[int, int, int]:
+    """Start in a, start in b and length of the common run of lines with the most words.
+
+    A suffix automaton of `a` reads `b`, so lines that both repeat often cost no more than others.
+    """
+    follow: list[dict[int, int]] = [{}]
+    link, length, end, last = [-1], [0], [0], 0
+    for at, line in enumerate(a, 1):
+        new, p = len(follow), last
+        follow.append({})
+        link.append(0)
+        length.append(at)
+        end.append(at)
+        while p >= 0 and line not in follow[p]:
+            follow[p][line] = new
+            p = link[p]
+        if p >= 0:
+            q = follow[p][line]
+            if length[q] != length[p] + 1:
+                old, q = q, len(follow)
+                follow.append(dict(follow[old]))
+                link.append(link[old])
+                length.append(length[p] + 1)
+                end.append(end[old])
+                while p >= 0 and follow[p].get(line) == old:
+                    follow[p][line] = q
+                    p = link[p]
+                link[old] = q
+            link[new] = q
+        last = new
+    upto = [0, *accumulate(words)]
+    most, best, state, size = 0, (0, 0, 0), 0, 0
+    for j, line in enumerate(b, 1):
+        while state and line not in follow[state]:
+            state = link[state]
+            size = length[state]
+        if line in follow[state]:
+            state, size = follow[state][line], size + 1
+        if upto[j] - upto[j - size] > most:
+            most, best = upto[j] - upto[j - size], (end[state] - size, j - size, size)
+    return best
+
+
+def common_blocks(a: Sequence[int], b: Sequence[int], words: Sequence[int], min_words: int) -> list[tuple[int, int]]:
+    """Ranges of lines of `b` that are aligned with equal lines of `a`, in order.
+
+    Where patience diff finds no unique line, the common run with the most
+    `words` (of the lines of b) is aligned if it has `min_words` of them.
+    """
     matched: set[int] = set()
     todo = [(0, len(a), 0, len(b))]
     while todo:
@@ -60,6 +108,15 @@ def common_blocks(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
             lo_a, lo_b = i + 1, j + 1
         if anchors:
             todo.append((lo_a, hi_a, lo_b, hi_b))
+            continue
+        known = set(a[lo_a:hi_a])
+        if sum(words[j] for j in range(lo_b, hi_b) if b[j] in known) < min_words:
+            continue
+        i, j, n = _longest_run(a[lo_a:hi_a], b[lo_b:hi_b], words[lo_b:hi_b])
+        i, j = lo_a + i, lo_b + j
+        if n and sum(words[j : j + n]) >= min_words:
+            matched.update(range(j, j + n))
+            todo += [(lo_a, i, lo_b, j), (i + n, hi_a, j + n, hi_b)]
     blocks: list[tuple[int, int]] = []
     for j in sorted(matched):
         if blocks and blocks[-1][1] == j:
@@ -98,7 +155,7 @@ def _repeats(min_words: int):
             found = []
             columns = [batch[c].to_pylist() for c in ("first_lines", "lines", "words")]
             for a, b, words in zip(*columns, strict=True):
-                blocks = [x for x in common_blocks(a, b) if sum(words[x[0] : x[1]]) >= min_words]
+                blocks = [x for x in common_blocks(a, b, words, min_words) if sum(words[x[0] : x[1]]) >= min_words]
                 found.append([j for x in blocks for j in range(*x)])
             yield pa.record_batch({"doc_id": batch["doc_id"], "repeated": pa.array(found, pa.list_(pa.int32()))})
 

@@ -193,6 +193,23 @@ def test_a_passage_leaves_later_copies_though_its_lines_are_older(spark):
     assert {r.doc_id: r.text for r in rows.collect()} == {**dict(enumerate(texts)), 3: "four\nend"}
 
 
+def test_a_repeated_passage_is_aligned():
+    p, x, q, r, s, t = range(6)
+    assert line_dedup.common_blocks([p, x, q], [r, x, s, x, t], [12] * 5, 10) == [(1, 2)]
+    assert line_dedup.common_blocks([r, x, s, x, t], [p, x, q], [12] * 3, 10) == [(1, 2)]
+
+
+def test_longest_run_matches_brute_force():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = (rng.choices(range(3), k=rng.randrange(12)) for _ in range(2))
+        words = [rng.randint(1, 9) for _ in b]
+        i, j, n = line_dedup._longest_run(a, b, words)
+        runs = [(u, v) for v in range(len(b) + 1) for u in range(v) if any(a[k : k + v - u] == b[u:v] for k in range(len(a)))]
+        assert a[i : i + n] == b[j : j + n]
+        assert sum(words[j : j + n]) == max((sum(words[u:v]) for u, v in runs), default=0)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 16)) + 0.0
