@@ -200,7 +200,7 @@ def fit_languages(labelled: DataFrame) -> tuple[ByteGRU, list[str]] | None:
 
 
 def label_languages(docs: DataFrame, model: tuple[ByteGRU, list[str]] | None) -> DataFrame:
-    """doc_id, lang_pred and score of every row, from its whole text alone.
+    """doc_id, lang_pred, score and has_letter of every row, from its whole text alone.
 
     Null texts and texts without a letter are `und` with score 0, as is every
     text if there is no model. Repeated rows get the same label each.
@@ -218,10 +218,11 @@ def label_languages(docs: DataFrame, model: tuple[ByteGRU, list[str]] | None) ->
                     "doc_id": part["doc_id"],
                     "lang_pred": pa.array(languages, pa.string()),
                     "score": pa.array(scores, pa.float64()),
+                    "has_letter": pa.array([any(map(str.isalpha, text)) for text in texts], pa.bool_()),
                 })
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
+    return rows.mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double, has_letter boolean")
 
 
 def fold(key: str, folds: int = 5):
@@ -233,14 +234,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Label every document with a model that learned from four of five folds of the labelled ones.
 
     Returns doc_id, held_out (the row is in the fold not learned from),
-    lang_pred and score.
+    lang_pred, score and has_letter (without one, no model can tell the language).
     """
     model = fit_languages(docs.where(fold("doc_id") != 0))
     return label_languages(docs, model).select(
-        "doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), "lang_pred", "score"
+        "doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "has_letter"
     )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of the documents table."""
-    return identify_languages(spark.read.parquet(f"{folder}/documents.parquet"))
+    return identify_languages(spark.read.parquet(f"{folder}/documents.parquet")).drop("has_letter")

@@ -241,6 +241,18 @@ def test_each_stage_keeps_the_columns_and_drops_what_it_should(spark, odd_docs):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 6, 8, 10, 11}
 
 
+def test_unlabelled_documents_and_those_without_an_id_stay(spark, odd_docs):
+    kept = odd_docs.union(spark.createDataFrame([(None, "no id", *ODD[0][2:]), (None, "One  two", *ODD[0][2:])], SCHEMA))
+    found = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == odd_docs.columns
+        found.append(sorted((r.doc_id or 0, r.text[:8]) for r in kept.collect()))
+    assert [i for i, _ in found[0]] == [0, 0, 4, 5, 6, 7, 8, 9, 10, 11]
+    assert [i for i, _ in found[1]] == [0, 4, 5, 6, 8, 9, 10, 11]
+    assert found[2][0] == (0, "no id")
+
+
 def test_a_letter_beside_a_raised_digit_has_a_language():
     labeller = language_id.DocumentLabeller(language_id.ByteGRU(2), ["de", "en"])
     languages, _ = labeller.label(["m²", "²"])
