@@ -1,7 +1,7 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
-Documents meet through lines, and through runs of lines, that more than one of
-them has. Each pair is aligned with patience diff, or by the longest common run
+Documents meet through the shortest passages that are long enough to be deleted
+and that more than one of them has. Each pair is aligned with patience diff, or by the longest common run
 where no line is unique, and the aligned common blocks are deleted from the
 later document. A line always stays in the first document that has it.
 """
@@ -127,7 +127,7 @@ def common_blocks(a: Sequence[int], b: Sequence[int], words: Sequence[int], min_
 
 
 def _runs(min_words: int):
-    """Hashes of the shortest runs of two or more lines with `min_words` words, from and up to each line.
+    """Hashes of the shortest runs of lines with `min_words` words, from and up to each line.
 
     Every line of a passage of so many words is in one of them that lies in the passage.
     """
@@ -141,7 +141,7 @@ def _runs(min_words: int):
                 for i in range(len(lines)):
                     spans.add((i, bisect_left(upto, upto[i] + min_words)))
                     spans.add((bisect_right(upto, upto[i + 1] - min_words) - 1, i + 1))
-                found.append(list({hash(tuple(lines[i:j])) for i, j in spans if i >= 0 and i + 1 < j <= len(lines)}))
+                found.append(list({hash(tuple(lines[i:j])) for i, j in spans if 0 <= i < j <= len(lines)}))
             yield pa.record_batch({"doc_id": batch["doc_id"], "runs": pa.array(found, pa.list_(pa.int64()))})
 
     return run
@@ -165,12 +165,13 @@ def _repeats(min_words: int):
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every document without the blocks of lines that it shares with an earlier one (smaller doc_id).
 
-    Each line, and each run of lines just long enough to be deleted, refers a
-    document to the first one that has it, so widespread ones make no more pairs
-    than they have occurrences. Reads doc_id and text
-    only; ids should be unique, and rows without an id are returned as they
-    are. Null stays null, an empty text empty. Returns doc_id, text and the
-    numbers of lines before and removed.
+    Each run of lines just long enough to be deleted refers a document to the
+    first one that has it, so widespread ones make no more pairs than they have
+    occurrences. Blank lines have no words, so documents do not meet through
+    them. Reads doc_id and text only. Rows without an id are returned as they
+    are; rows that repeat an id lose the lines that any of them would. Null
+    stays null, an empty text empty. Returns doc_id, text and the numbers of
+    lines before and removed.
     """
     lines = F.split("text", "\n")
     rows = docs.select("doc_id", "text")
@@ -178,17 +179,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
             "doc_id",
             F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-            F.transform(lines, lambda x: F.size(F.split(F.trim(x), r"\s+"))).alias("words"),
+            F.transform(lines, lambda x: F.size(F.array_remove(F.split(x, r"\s+"), ""))).alias("words"),
         ),
         "line-hashes",
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
     runs = hashed.mapInArrow(_runs(min_words), f"doc_id {id_type}, runs array<bigint>")
-    each = hashed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).union(
-        runs.select("doc_id", F.explode("runs"))
-    )
-    owners = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = written(each.join(owners, "line").where("doc_id != first").select("doc_id", "first").distinct(), "line-pairs")
+    each = runs.select("doc_id", F.explode("runs").alias("run"))
+    owners = each.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = written(each.join(owners, "run").where("doc_id != first").select("doc_id", "first").distinct(), "line-pairs")
 
     earlier = hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines"))
     both = pairs.join(hashed, "doc_id").join(earlier, "first").select("doc_id", "first_lines", "lines", "words")
@@ -202,7 +201,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     gone = F.map_from_arrays("repeated", "repeated")
     kept = F.filter(lines, lambda _, i: ~F.map_contains_key("gone", i))
     return (
-        rows.join(repeated.select("doc_id", gone.alias("gone")), "doc_id", "left")
+        # what repeats grows with the documents, so it is never broadcast, however few there are
+        rows.join(repeated.select("doc_id", gone.alias("gone")).hint("merge"), "doc_id", "left")
         .select(
             "doc_id",
             F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

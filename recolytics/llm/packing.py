@@ -26,6 +26,7 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers; most text repeats a few hundred thousand words.
 REMEMBERED_WORDS = 400_000
+MARKS = ".,;:!?"  # a single one after a word is a token of its own
 
 # One kind of sequence: how many of them, and (length, number of pieces of that length) in order.
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
@@ -44,22 +45,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word or its punctuation
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, "<u4").tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode the letters and the mark of plain words many at a time, as one text that is cut again where they end."""
+        plain = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() and len(word) - len(letters) < 2:
+                plain[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        parts = list({part for pair in plain.values() for part in pair if part and part not in self.parts})
+        lines = [parts[i : i + 500] for i in range(0, len(parts), 500)]
+        for line, ids in zip(lines, self._ids([" ".join(line) for line in lines]), strict=True):
+            ends = (4 * np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            if len(ends) == len(line):
+                self.parts.update((part, ids[i:j]) for part, i, j in zip(line, [0, *ends], ends, strict=False))
+        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in plain.items() if a in self.parts and b in self.parts)
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, self._ids(rest), strict=True))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for text in texts:
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python but not to the tokenizer
-                yield from self._ids([text])
-                continue
-            words = text.split()
-            if new := list({w for w in words if w not in self.known}):
-                self.known.update(zip(new, self._ids(new), strict=True))
-            yield b"".join(map(self.known.__getitem__, words))
+            self.parts = {"": b""}
+        for i in range(0, len(texts), 200):
+            split = [text.split() for text in texts[i : i + 200]]
+            if new := list({w for words in split for w in words if w not in self.known}):
+                self._learn(new)
+            for text, words in zip(texts[i : i + 200], split, strict=True):
+                if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python but not to the tokenizer
+                    yield from self._ids([text])
+                else:
+                    yield b"".join(map(self.known.__getitem__, words))
 
 
 _encoders: dict[str, WordEncoder] = {}  # of this Python worker, for all its tasks

@@ -193,6 +193,12 @@ def test_a_passage_leaves_later_copies_though_its_lines_are_older(spark):
     assert {r.doc_id: r.text for r in rows.collect()} == {**dict(enumerate(texts)), 3: "four\nend"}
 
 
+def test_blank_lines_are_no_passage(spark):
+    texts = [f"{name} begins{12 * chr(10)} \t\n{name} ends" for name in ("one", "two")]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows.collect()} == {i: (t, 0) for i, t in enumerate(texts)}
+
+
 def test_a_repeated_passage_is_aligned():
     p, x, q, r, s, t = range(6)
     assert line_dedup.common_blocks([p, x, q], [r, x, s, x, t], [12] * 5, 10) == [(1, 2)]
