@@ -27,6 +27,7 @@ BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 # Neither tokenizer joins text across the end of a word that a space follows.
 SPACED_WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+|\s+\Z)*|\s+")
 REMEMBERED_WORDS = 300_000
+JOINED_WORDS = 500  # new words that are encoded as one text
 # Characters whose tokens are aligned at once.
 BATCH_CHARACTERS = 1_000_000
 SIDE = 1 << 32  # a pair of ids is one number: the first id times this, plus the second
@@ -80,16 +81,38 @@ class TokenizerPair:
         self.number: dict[str, int] = {}
         self.exact = np.empty(0, bool)  # by word number: whether both sides spell it
         self.ids = [np.empty(0, np.int32)] * 2  # of all known words in a row
-        self.ends = [np.zeros(1, np.int64)] * 2
+        self.lengths = [np.empty(0, np.int64)] * 2  # ids of each word
+
+    def _spell(self, side: int, lines: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """Ids of each line of words and their number by word; None if they do not spell just these words."""
+        content = self.sides[side].content
+        for line, ids in zip(lines, self.sides[side].encode(["".join(line) for line in lines]), strict=True):
+            found, ends = np.array(ids, np.int32), np.cumsum([len(w.encode()) for w in line])
+            upto = self.sizes[side][found].cumsum()
+            last = np.searchsorted(upto, ends)
+            exact = "".join(line).encode() == b"".join(map(content.__getitem__, ids)) and (upto[last] == ends).all()
+            yield (found, np.diff(last, prepend=-1)) if exact else None
 
     def _learn(self, words: list[str]) -> None:
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        found = [side.encode(words) for side in self.sides]
-        spelt = [[b"".join(map(s.content.__getitem__, i)) for i in ids] for s, ids in zip(self.sides, found, strict=True)]
-        self.exact = np.append(self.exact, [w.encode() == a == b for w, a, b in zip(words, *spelt, strict=True)])
-        for side, ids in enumerate(found):
-            self.ids[side] = np.concatenate([self.ids[side], *(np.array(i, np.int32) for i in ids)])
-            self.ends[side] = np.append(self.ends[side], self.ends[side][-1] + np.cumsum([len(i) for i in ids]))
+        """Encode many words as one text and cut its ids where words end; words for which that fails are tried alone."""
+        lines = [[w] for w in words if w[-1].isspace()]
+        joined = [w for w in words if not w[-1].isspace()]
+        lines += [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+        exact, ids, lengths = [self.exact], [[x] for x in self.ids], [[x] for x in self.lengths]
+        while lines:
+            found = zip(lines, *([*self._spell(side, lines)] for side in (0, 1)), strict=True)
+            lines = []
+            for line, *sides in found:
+                if None in sides and len(line) > 1:
+                    lines += [[w] for w in line]
+                    continue
+                self.number.update(zip(line, range(len(self.number), len(self.number) + len(line)), strict=True))
+                exact.append(np.full(len(line), None not in sides))
+                for side, spelt in enumerate(sides):
+                    ids[side].append(spelt[0] if spelt else np.empty(0, np.int32))
+                    lengths[side].append(spelt[1] if spelt else np.zeros(1, np.int64))
+        self.exact = np.concatenate(exact)
+        self.ids, self.lengths = ([np.concatenate(x) for x in y] for y in (ids, lengths))
 
     def encode(self, texts: list[str | None]) -> list[pd.DataFrame]:
         """The tokens of each side: number of their text, id, place and byte range; offsets run on from text to text.
@@ -112,7 +135,8 @@ class TokenizerPair:
         return [self._tokens(side, text, word) for side in (0, 1)]
 
     def _tokens(self, side: int, text: np.ndarray, word: np.ndarray) -> pd.DataFrame:
-        first, n = self.ends[side][word], np.diff(self.ends[side])[word]
+        lengths = self.lengths[side]
+        first, n = (lengths.cumsum() - lengths)[word], lengths[word]
         at = np.arange(n.sum())
         token = self.ids[side][at + np.repeat(first - n.cumsum() + n, n)]
         size = self.sizes[side][token]
