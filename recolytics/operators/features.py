@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,8 +241,31 @@ def prefixed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(prefix + c) for c in df.columns if c not in keys])
 
 
-def assemble_feature_matrix(
-    grid: DataFrame,
+@dataclass(frozen=True)
+class GridSides:
+    """What a feature matrix over users × items is put together from: one table per grain.
+
+    `members` and `events` have a row for each user and item of the grid that is
+    known, `pairs` one for each pair with actions.
+    """
+
+    members: DataFrame
+    events: DataFrame
+    pairs: DataFrame
+
+    @property
+    def member_columns(self) -> list[str]:
+        return [c for c in self.members.columns if c.startswith("m_")]
+
+    @property
+    def event_columns(self) -> list[str]:
+        return [c for c in self.events.columns if c not in ("event_id", "event_start_at", "_venue")]
+
+
+PAIR_COLUMNS = ("p_tenure_days", "p_same_location", *(f"p_{c}" for c in ACTION_COLUMNS), "p_home_affinity")
+
+
+def grid_sides(
     users: DataFrame,
     items: DataFrame,
     clean_member_table: DataFrame,
@@ -249,26 +273,14 @@ def assemble_feature_matrix(
     history: DataFrame,
     vocab_columns: Sequence[tuple[str, str, str]],
     per_type: bool = True,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Member, event and pair features joined onto the grid of users × items as one wide numeric matrix.
-
-    One join per grain instead of one per feature: member features (with the
-    sign-up time, residence and home affinity the pair features need), event
-    features (with start and prefecture), and the sparse pair statistics of
-    the grid's own log rows. Tenure and same-prefecture are computed on the
-    joined row, so the grid is never joined with itself. Missing values become
-    0. Member features come first, then event, then pair features, so every
-    dataset built with the same vocabulary has the same columns. Columns named
-    in `carry` (such as a label) pass from the grid unchanged.
-    """
+) -> GridSides:
+    """Member features (with what pair features need of the member), event features, and sparse pair statistics."""
+    cohort = clean_member_table.join(users, "user_id", "left_semi")
     members = (
-        prefixed(member_features(clean_member_table.join(users, "user_id", "left_semi"), history, per_type), ["user_id"], "m_")
+        prefixed(member_features(cohort, history, per_type), ["user_id"], "m_")
         .join(clean_member_table.select("user_id", "created_on", "residence"), "user_id")
         .join(
-            home_affinity(clean_member_table.join(users, "user_id", "left_semi"), history, clean_event_table).select(
-                "user_id", F.col("affinity").alias("p_home_affinity")
-            ),
+            home_affinity(cohort, history, clean_event_table).select("user_id", F.col("affinity").alias("p_home_affinity")),
             "user_id",
         )
     )
@@ -280,25 +292,52 @@ def assemble_feature_matrix(
     )
     relevant = cohort_actions(history, users, items)
     pairs = prefixed(action_stats(relevant, ["user_id", "event_id"], per_type), ["user_id", "event_id"], "p_")
+    return GridSides(members, events, pairs)
+
+
+def join_sides(grid: DataFrame, sides: GridSides, carry: Sequence[str] = ()) -> DataFrame:
+    """One wide numeric row for each (user_id, event_id) of `grid`; missing values become 0.
+
+    Tenure and same-prefecture are computed on the joined row, so the grid is
+    never joined with itself. Member features come first, then event, then pair
+    features, then the columns of the grid named in `carry`, unchanged.
+    """
     joined = (
         grid.select("user_id", "event_id", *carry)
-        .join(members, "user_id", "left")
-        .join(events, "event_id", "left")
-        .join(pairs, ["user_id", "event_id"], "left")
+        .join(sides.members, "user_id", "left")
+        .join(sides.events, "event_id", "left")
+        .join(sides.pairs, ["user_id", "event_id"], "left")
         .withColumn("p_tenure_days", floor_days("created_on", "event_start_at"))
         .withColumn(
             "p_same_location", F.when(F.col("residence") == F.col("_venue"), F.lit(1)).otherwise(F.lit(0))
         )
     )
-    member_cols = [c for c in members.columns if c.startswith("m_")]
-    event_cols = [c for c in events.columns if c not in ("event_id", "event_start_at", "_venue")]
-    pair_cols = ["p_tenure_days", "p_same_location", *[f"p_{c}" for c in ACTION_COLUMNS], "p_home_affinity"]
-    feature_cols = member_cols + event_cols + pair_cols
+    feature_cols = [*sides.member_columns, *sides.event_columns, *PAIR_COLUMNS]
     return joined.select(
         "user_id", "event_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feature_cols], *carry
     )
 
 
+def assemble_feature_matrix(
+    grid: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    clean_member_table: DataFrame,
+    clean_event_table: DataFrame,
+    history: DataFrame,
+    vocab_columns: Sequence[tuple[str, str, str]],
+    per_type: bool = True,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Member, event and pair features joined onto the grid of users × items as one wide numeric matrix.
+
+    One join per grain instead of one per feature. Every dataset built with the
+    same vocabulary has the same columns.
+    """
+    sides = grid_sides(users, items, clean_member_table, clean_event_table, history, vocab_columns, per_type)
+    return join_sides(grid, sides, carry)
+
+
 def feature_columns(matrix: DataFrame) -> list[str]:
     """The numeric feature columns of an assembled matrix, in their fixed order."""
     return [c for c in matrix.columns if c not in ("user_id", "event_id", "label")]

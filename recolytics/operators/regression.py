@@ -102,10 +102,13 @@ def _moments_arrow(df: DataFrame, features: Sequence[str], label: str, group: st
 
 
 def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    try:
+    """Solve normal equations; of many solutions (columns that determine each other) the shortest, columns brought to one scale."""
+    scale = np.sqrt(np.diag(a))
+    scale[scale == 0] = 1.0
+    scaled = a / np.outer(scale, scale)
+    if np.linalg.cond(scaled) < 1e12:
         return np.linalg.solve(a, b)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, b, rcond=None)[0]
+    return np.linalg.lstsq(scaled, b / scale, rcond=1e-10)[0] / scale
 
 
 def ridge_solution(stats: Moments, alpha: float, intercept: bool = False) -> tuple[float, np.ndarray]:
@@ -175,12 +178,12 @@ def fold_by_keys(rows: DataFrame, keys: Sequence[str], folds: int):
     for f, end in enumerate(ends):
         if end not in last:
             continue
-        cond = _at_or_before(keys, last[end])
+        cond = at_or_before(keys, last[end])
         expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
     return F.lit(folds - 1) if expr is None else expr.otherwise(F.lit(folds - 1))
 
 
-def _at_or_before(keys: Sequence[str], bound: tuple):
+def at_or_before(keys: Sequence[str], bound: tuple):
     """Lexicographic (keys) <= bound for non-null keys."""
     cond = F.col(keys[-1]) <= F.lit(bound[-1])
     for k, v in zip(reversed(keys[:-1]), reversed(bound[:-1])):
@@ -246,9 +249,9 @@ def fit_predict(
 def unit_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Divide each row's vector of `columns` by its Euclidean norm; an all-zero row stays zero."""
     norm = F.sqrt(sum((F.col(c).cast("double") * F.col(c).cast("double") for c in columns), F.lit(0.0)))
-    return df.select(
+    return df.withColumn("_norm", norm).select(
         *[c for c in df.columns if c not in columns],
-        *[F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)).alias(c) for c in columns],
+        *[F.when(F.col("_norm") > 0, F.col(c) / F.col("_norm")).otherwise(F.lit(0.0)).alias(c) for c in columns],
     )
 
 

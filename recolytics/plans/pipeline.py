@@ -21,13 +21,14 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import grade
-from recolytics.operators import cleaning, cohorts, features, factorization, ranking, ratings, regression
+from recolytics.operators import cleaning, cohorts, features, factorization, grid_sums, ranking, ratings, regression
 from recolytics.operators.common import materialize
 from recolytics.sources.tables import Inputs
 
@@ -53,6 +54,10 @@ class Dataset:
     matrix: DataFrame
     feature_cols: list[str]
     has_label: bool
+    # column with the fold of each row, for so many contiguous folds in key order
+    fold: Callable[[int], Column] | None = None
+    # sums of the labelled matrix for so many folds, where they can be had without building it
+    sums: Callable[[int], dict[object, regression.Moments]] | None = None
 
 
 def prepare(inputs: Inputs) -> Prepared:
@@ -88,16 +93,18 @@ def _labelled(
     """
     users = materialize(users.select("user_id"), "cohorts", name, "users")
     items = materialize(items.select("event_id"), "cohorts", name, "items")
+    sides = features.grid_sides(users, items, prep.members, prep.events, history, prep.vocab, per_type)
     if label_source == "observed":
         labelled = ratings.attach_labels(users, items, label_log).withColumn("label", F.col("label").cast("double"))
+        sums = None
     else:
         observed = ratings.observed_ratings(label_log, users, items)
         model = factorization.fit_factors(observed, users, items, **mf)
         labelled = factorization.complete_matrix(users, items, model, "label")
-    matrix = features.assemble_feature_matrix(
-        labelled, users, items, prep.members, prep.events, history, prep.vocab, per_type, carry=["label"]
-    )
-    return Dataset(name, matrix, features.feature_columns(matrix), True)
+        sums = partial(grid_sums.grid_moments, users, items, sides, model) if model.mean is not None else None
+    matrix = features.join_sides(labelled, sides, carry=["label"])
+    fold = lambda folds: grid_sums.fold_ends(users, items, folds).of_pair()
+    return Dataset(name, matrix, features.feature_columns(matrix), True, fold, sums)
 
 
 def build_datasets(prep: Prepared, only: Sequence[str] = DATASETS, **options) -> dict[str, Dataset]:
@@ -198,13 +205,13 @@ class Tuning:
 def fold_moments(ds: Dataset, folds: int = settings.CV_FOLDS) -> dict[object, regression.Moments]:
     """Per-fold sums of a labelled dataset for contiguous folds in (user_id, event_id) order.
 
-    Only the keys are numbered to find the last key of each fold; the wide
-    rows are then assigned to folds by comparing keys, and one pass over them
-    gives the sums every alpha and fold needs.
+    They come from sums over members and over events where the labels are
+    factorized, otherwise from one pass over the wide rows.
     """
+    if ds.sums:
+        return ds.sums(folds)
     rows = ds.matrix.where(F.col("label").isNotNull())
-    fold = regression.fold_by_keys(rows, ["user_id", "event_id"], folds)
-    return regression.moments(rows.withColumn("_fold", fold), ds.feature_cols, "label", "_fold")
+    return regression.moments(rows.withColumn("_fold", ds.fold(folds)), ds.feature_cols, "label", "_fold")
 
 
 def choose_alpha(per_fold: dict[object, regression.Moments], alphas: Sequence[float] = settings.ALPHA_GRID) -> Tuning:
@@ -223,6 +230,8 @@ def tune(ds: Dataset, alphas: Sequence[float] = settings.ALPHA_GRID, folds: int
 
 def training_moments(ds: Dataset) -> regression.Moments:
     """Sums of a whole labelled dataset; a ridge fit for any alpha follows from them."""
+    if ds.sums:
+        return next(iter(ds.sums(1).values()))
     return regression.moments(ds.matrix.where(F.col("label").isNotNull()), ds.feature_cols, "label")[None]
 
 
@@ -243,7 +252,11 @@ def validation_ndcg(
     k: int = settings.TOP_K,
 ) -> float | None:
     """Exponential NDCG@k of the validation pairs ranked as one list by model score."""
-    scored = score(validation, weights)
+    return scored_ndcg(score(validation, weights), graded, k)
+
+
+def scored_ndcg(scored: DataFrame, graded: bool = False, k: int = settings.TOP_K) -> float | None:
+    """Exponential NDCG@k of labelled pairs ranked as one list by `score`."""
     if graded:
         scored = scored.withColumn("label", grade("label"))
     result = ranking.ndcg(
@@ -254,7 +267,11 @@ def validation_ndcg(
 
 def recommend(target: Dataset, weights: Sequence[float], k: int = settings.TOP_K) -> DataFrame:
     """Score the target grid, keep the best k per member and grade each score 0..3."""
-    scored = score(target, weights)
+    return best_scored(score(target, weights), k)
+
+
+def best_scored(scored: DataFrame, k: int = settings.TOP_K) -> DataFrame:
+    """The k pairs of highest `score` of each member, ranked, each score graded 0..3."""
     top = ranking.top_k(scored, ["user_id"], [F.col("score").desc(), "event_id"], k)
     return top.select("user_id", "event_id", F.col("rank").cast("int"), "score", grade("score").alias("grade"))
 
