@@ -1,10 +1,10 @@
-"""Data profiles: equal-width histograms and value ranges."""
+"""Data profiles: equal-width histograms, value ranges, and missing, distinct and unmatched values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolytics.operators.common import scalars
@@ -69,3 +69,35 @@ def value_ranges(sets: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_quality(table: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values of every column, in one pass: column_name, rows, nulls, distinct_values.
+
+    The values of all columns are counted together under (column, value), so a
+    value that fills most of a column leaves one partial count per task. Long
+    texts are compared by their SHA-256 digest.
+    """
+
+    def text(name: str, kind: str) -> Column:
+        c = F.col(name)
+        if kind == "string":
+            return F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(c)
+        return (c + F.lit(0.0) if kind in ("double", "float") else c).cast("string")  # -0.0 equals 0.0
+
+    cells = F.array(*(F.struct(F.lit(n).alias("column_name"), text(n, kind).alias("value")) for n, kind in table.dtypes))
+    values = table.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
+    zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")]
+    return names.join(found, "column_name", "left").select("column_name", *zero)
+
+
+def unmatched_rows(table: DataFrame, key: str, target: DataFrame) -> DataFrame:
+    """One row with the number of rows (`unmatched`) whose non-null key is not in the column `key` of `target`."""
+    counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(target.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unmatched"))

@@ -25,8 +25,10 @@ from recolytics.operators import (
     ranking,
     ratings,
     regression,
+    similarity,
+    themes,
 )
-from recolytics.operators.common import join_dimension, materialize
+from recolytics.operators.common import join_dimension, materialize, scalars
 from recolytics.plans import pipeline
 from recolytics.sources.tables import Inputs, load_inputs
 
@@ -681,6 +683,14 @@ def recommend_upcoming_events(spark: SparkSession, path: str) -> DataFrame:
     return pipeline.run(_inputs(spark, path), output_path=out)
 
 
+def recommend_with_damped_factorization(spark: SparkSession, path: str) -> DataFrame:
+    """As recommend_upcoming_events, trained on labels that stay near the range of the ratings without clipping."""
+    from recolytics.operators.common import work_path
+
+    out = work_path(spark, "submissions")
+    return pipeline.run(_inputs(spark, path), output_path=out, label_bounds=settings.LABEL_BOUNDS)
+
+
 # ---------------------------------------------------------------- streaming
 
 def _log_source(path: str) -> str:
@@ -740,3 +750,43 @@ def stream_popularity_top20(spark: SparkSession, path: str) -> DataFrame:
         i.targets,
         settings.TOP_K,
     )
+
+
+def stream_daily_event_totals_final(spark: SparkSession, path: str) -> DataFrame:
+    """Totals per day and event of the streamed log, for days that closed a week after their end."""
+    from recolytics.operators.common import work_path
+    from recolytics.streaming.closed_days import run_closed_days
+
+    return run_closed_days(spark, _log_source(path), work_path(spark, "streams", "closed_days"))
+
+
+def similar_events_by_applicants(spark: SparkSession, path: str) -> DataFrame:
+    """For every event the 20 events most alike by who applied to them: 'members also applied to'."""
+    applied = _inputs(spark, path).actions.where("action_type = 3")
+    alike = similarity.similar_items(applied.select("user_id", F.col("event_id").alias("item")))
+    return alike.select(
+        F.col("item").alias("event_id"), F.col("similar").alias("similar_event_id"),
+        F.col("shared").alias("shared_applicants"), "similarity", "rank",
+    )
+
+
+def theme_demand(spark: SparkSession, path: str) -> DataFrame:
+    """Events, actions, applications and members per theme, spelling variants of a theme merged."""
+    i = _inputs(spark, path)
+    return themes.theme_demand(i.events, i.actions)
+
+
+def input_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """Missing values, distinct values and broken references of every column of the four input tables."""
+    i = _inputs(spark, path)
+    tables = {"action_log": i.actions, "event_catalog": i.events, "member_profiles": i.members, "target_members": i.targets}
+    references = {
+        ("action_log", "user_id"): i.members, ("action_log", "event_id"): i.events, ("target_members", "user_id"): i.members,
+    }
+    parts = []
+    for name, table in tables.items():
+        checks = {key: scalars(profiling.unmatched_rows(table, key, target))["unmatched"]
+                  for (owner, key), target in references.items() if owner == name}
+        unmatched = F.coalesce(*(F.when(F.col("column_name") == key, n) for key, n in checks.items()), F.lit(None).cast("bigint"))
+        parts.append(profiling.column_quality(table).select(F.lit(name).alias("table_name"), "*", unmatched.alias("unmatched")))
+    return ranking.concat_results(parts)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from recolytics import settings
 from recolytics.functions.columns import grade
-from recolytics.operators import cleaning, cohorts, features, factorization, grid_sums, ranking, ratings, regression
+from recolytics.operators import cleaning, cohorts, damping, features, factorization, grid_sums, ranking, ratings, regression
 from recolytics.operators.common import materialize
 from recolytics.sources.tables import Inputs
 
@@ -58,6 +58,8 @@ class Dataset:
     fold: Callable[[int], Column] | None = None
     # sums of the labelled matrix for so many folds, where they can be had without building it
     sums: Callable[[int], dict[object, regression.Moments]] | None = None
+    # smallest and largest filled-in label, where labels are kept within bounds
+    label_range: tuple[float, float] | None = None
 
 
 def prepare(inputs: Inputs) -> Prepared:
@@ -80,6 +82,7 @@ def _labelled(
     mf: dict,
     label_source: str = "factorized",
     per_type: bool = True,
+    label_bounds: tuple[float, float] | None = None,
 ) -> Dataset:
     """A labelled dataset: the features of users × items, labelled by a factorization of the label log.
 
@@ -96,15 +99,19 @@ def _labelled(
     sides = features.grid_sides(users, items, prep.members, prep.events, history, prep.vocab, per_type)
     if label_source == "observed":
         labelled = ratings.attach_labels(users, items, label_log).withColumn("label", F.col("label").cast("double"))
-        sums = None
+        sums = label_range = None
     else:
         observed = ratings.observed_ratings(label_log, users, items)
-        model = factorization.fit_factors(observed, users, items, **mf)
+        if label_bounds:
+            model, label_range = damping.fit_damped_factors(observed, users, items, label_bounds, **mf)
+            log.info("filled-in labels of the %s set: %s", name, label_range)
+        else:
+            model, label_range = factorization.fit_factors(observed, users, items, **mf), None
         labelled = factorization.complete_matrix(users, items, model, "label")
         sums = partial(grid_sums.grid_moments, users, items, sides, model) if model.mean is not None else None
     matrix = features.join_sides(labelled, sides, carry=["label"])
     fold = lambda folds: grid_sums.fold_ends(users, items, folds).of_pair()
-    return Dataset(name, matrix, features.feature_columns(matrix), True, fold, sums)
+    return Dataset(name, matrix, features.feature_columns(matrix), True, fold, sums, label_range)
 
 
 def build_datasets(prep: Prepared, only: Sequence[str] = DATASETS, **options) -> dict[str, Dataset]:
@@ -131,19 +138,21 @@ def dataset_builders(
     label_source: str = "factorized",
     per_type: bool = True,
     overlap: bool = False,
+    label_bounds: tuple[float, float] | None = None,
 ) -> dict[str, Callable[[], Dataset]]:
     """One function per dataset that builds it; they share nothing and may run concurrently.
 
     `mf` holds settings of the factorization. With `per_type=False` the action
     counts ignore the action's type; with `overlap=True` the history and label
-    parts of a split by ratio have the same size and overlap.
+    parts of a split by ratio have the same size and overlap. With `label_bounds`
+    the factorization is damped until all its labels lie within them.
     """
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
     before = cohorts.history_before(prep.log, validation_cutoff)
 
     def labelled(name: str, history: DataFrame, label_log: DataFrame, users: DataFrame, items: DataFrame) -> Dataset:
-        return _labelled(prep, name, history, label_log, users, items, mf, label_source, per_type)
+        return _labelled(prep, name, history, label_log, users, items, mf, label_source, per_type, label_bounds)
 
     def tuning() -> Dataset:
         hist, lab = _parts(cohorts.split_by_ratio(before, ratio, overlap))
@@ -287,8 +296,8 @@ def run(
     `options` are those of `dataset_builders`: the cut-off dates, the history
     ratio, the seed, the factorization settings and how actions are counted.
     With `output_path`, writes the headerless TSV there and the chosen alpha
-    with the validation NDCG@20 as one JSON line to `<output_path>_report`;
-    both are also logged.
+    with the validation NDCG@20 as one JSON line to `<output_path>_report`, along
+    with the range of the labels if they are bounded; all are also logged.
     """
     from recolytics.sources.tsv import write_recommendations
 
@@ -298,19 +307,23 @@ def run(
     # that the model needs, so the factorizations, feature joins and sums of
     # the four datasets overlap on the cluster.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        tuning = pool.submit(lambda: fold_moments(build["tuning"]()))
-        training = pool.submit(lambda: training_moments(build["training"]()))
+        tuning = pool.submit(lambda: (ds := build["tuning"](), fold_moments(ds)))
+        training = pool.submit(lambda: (ds := build["training"](), training_moments(ds)))
         validation = pool.submit(build["validation"])
         target = pool.submit(build["target"])
-        tuned = choose_alpha(tuning.result(), alphas)
-        _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
+        tuned = choose_alpha(tuning.result()[1], alphas)
+        _, weights = regression.ridge_solution(training.result()[1], tuned.best_alpha)
         ndcg = pool.submit(validation_ndcg, validation.result(), tuned.weights)
         recs = materialize(recommend(target.result(), list(weights)), "recommendations")
-        report = (tuned.best_alpha, ndcg.result())
-        log.info("best alpha %s, validation NDCG@%d %s", report[0], settings.TOP_K, report[1])
+        report = {"best_alpha": tuned.best_alpha, f"ndcg_at_{settings.TOP_K}": ndcg.result()}
+    for ds in (tuning.result()[0], validation.result(), training.result()[0]):
+        if ds.label_range:
+            report[f"{ds.name}_lowest_label"], report[f"{ds.name}_highest_label"] = ds.label_range
+    log.info("report: %s", report)
     if output_path is not None:
         write_recommendations(recs, output_path)
-        recs.sparkSession.createDataFrame([report], "best_alpha double, ndcg_at_20 double").coalesce(1).write.mode(
-            "overwrite"
-        ).json(output_path.rstrip("/") + "_report")
+        schema = ", ".join(f"{name} double" for name in report)
+        recs.sparkSession.createDataFrame([tuple(report.values())], schema).coalesce(1).write.mode("overwrite").json(
+            output_path.rstrip("/") + "_report"
+        )
     return recs.select("user_id", "event_id", "rank", "grade")

@@ -26,6 +26,8 @@ CV_FOLDS = 3
 MF_RANK = 2
 MF_PASSES = 10
 MF_PENALTY = 0.01
+# Range that the labels of a damped factorization keep to, around the ratings 1 to 3.
+LABEL_BOUNDS = (0.5, 3.5)
 
 # Percentile of summed action weight an event needs to count as popular.
 POPULAR_PERCENTILE = 0.9

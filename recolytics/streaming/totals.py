@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -113,7 +113,8 @@ def run_to_end(
         query.awaitTermination()
 
 
-def _totals(keys: Sequence[str]) -> list:
+def totals_columns() -> list[Column]:
+    """Rows, rows of each action type and summed action type."""
     return [
         F.count(F.lit(1)).alias("rows"),
         *[type_count("action_type", t).alias(f"count_type_{t}") for t in (1, 2, 3)],
@@ -126,13 +127,13 @@ TOTALS_SCHEMA = "rows bigint, count_type_1 bigint, count_type_2 bigint, count_ty
 
 def event_totals(stream: DataFrame) -> tuple[DataFrame, list[str], str]:
     """Per event: rows, rows of each action type and summed action type."""
-    agg = stream.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(*_totals(["event_id"]))
+    agg = stream.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(*totals_columns())
     return agg, ["event_id"], "event_id bigint, " + TOTALS_SCHEMA
 
 
 def member_totals(stream: DataFrame) -> tuple[DataFrame, list[str], str]:
     """Per member: rows, rows of each action type and summed action type."""
-    agg = stream.groupBy("user_id").agg(*_totals(["user_id"]))
+    agg = stream.groupBy("user_id").agg(*totals_columns())
     return agg, ["user_id"], "user_id bigint, " + TOTALS_SCHEMA
 
 
