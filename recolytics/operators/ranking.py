@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolytics import settings
@@ -124,3 +124,15 @@ def compare_rankings(
     )
     model = first_k(df, order, k).select("rank", F.col(label).alias("model_label"), F.col(score).alias("model_score"))
     return ideal.join(model, "rank").select(F.col("rank").cast("int"), "ideal_label", "model_label", "model_score")
+
+
+def rank_weights(spark: SparkSession, features: Sequence[str], weights: Sequence[float]) -> DataFrame:
+    """A model's features ranked by signed and by absolute weight, ties by name."""
+    table = spark.createDataFrame([(f, float(w)) for f, w in zip(features, weights)], "feature string, weight double")
+    return table.select(
+        "feature",
+        "weight",
+        F.abs("weight").alias("abs_weight"),
+        F.row_number().over(Window.orderBy(F.col("weight").desc(), "feature")).cast("int").alias("rank_signed"),
+        F.row_number().over(Window.orderBy(F.abs("weight").desc(), "feature")).cast("int").alias("rank_abs"),
+    )

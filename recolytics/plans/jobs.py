@@ -571,16 +571,7 @@ def normalized_ridge_model(spark: SparkSession, path: str) -> DataFrame:
 def feature_weights(spark: SparkSession, path: str) -> DataFrame:
     """Features of the normalized ridge model ranked by signed and by absolute weight."""
     _, w = _normalized_fit(_inputs(spark, path).actions)
-    table = spark.createDataFrame([(f, float(v)) for f, v in zip(ACTIVITY, w)], "feature string, weight double")
-    from pyspark.sql import Window
-
-    return table.select(
-        "feature",
-        "weight",
-        F.abs("weight").alias("abs_weight"),
-        F.row_number().over(Window.orderBy(F.col("weight").desc(), "feature")).cast("int").alias("rank_signed"),
-        F.row_number().over(Window.orderBy(F.abs("weight").desc(), "feature")).cast("int").alias("rank_abs"),
-    )
+    return ranking.rank_weights(spark, ACTIVITY, w)
 
 
 def ols_fit(spark: SparkSession, path: str) -> DataFrame:
@@ -659,17 +650,7 @@ def validate_with_graded_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def refit_and_recommend(spark: SparkSession, path: str) -> DataFrame:
     """Refit the tuned ridge on the training set; top 20 graded events per target member."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    prep = pipeline.prepare(_inputs(spark, path))
-    build = pipeline.dataset_builders(prep)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        per_fold = pool.submit(lambda: pipeline.fold_moments(build["tuning"]()))
-        training = pool.submit(lambda: pipeline.training_moments(build["training"]()))
-        target = pool.submit(build["target"])
-        tuned = pipeline.choose_alpha(per_fold.result())
-        _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
-        return pipeline.recommend(target.result(), list(weights))
+    return pipeline.tuned_recommendations(pipeline.dataset_builders(pipeline.prepare(_inputs(spark, path))))
 
 
 def recommend_upcoming_events(spark: SparkSession, path: str) -> DataFrame:

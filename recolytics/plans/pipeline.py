@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolytics import settings
-from recolytics.functions.columns import grade
+from recolytics.functions.columns import at_time, grade
 from recolytics.operators import cleaning, cohorts, damping, features, factorization, grid_sums, ranking, ratings, regression
 from recolytics.operators.common import materialize
 from recolytics.sources.tables import Inputs
@@ -139,13 +139,15 @@ def dataset_builders(
     per_type: bool = True,
     overlap: bool = False,
     label_bounds: tuple[float, float] | None = None,
+    until: str | None = None,
 ) -> dict[str, Callable[[], Dataset]]:
     """One function per dataset that builds it; they share nothing and may run concurrently.
 
     `mf` holds settings of the factorization. With `per_type=False` the action
     counts ignore the action's type; with `overlap=True` the history and label
     parts of a split by ratio have the same size and overlap. With `label_bounds`
-    the factorization is damped until all its labels lie within them.
+    the factorization is damped until all its labels lie within them. The target
+    set's events start before `until`, if it is given.
     """
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
@@ -171,7 +173,8 @@ def dataset_builders(
         return labelled("training", hist, lab, users, cohorts.popular_events(lab, users))
 
     def target() -> Dataset:
-        items = cohorts.upcoming_events(prep.events, test_cutoff).select("event_id")
+        items = cohorts.upcoming_events(prep.events, test_cutoff)
+        items = (items.where(F.col("event_start_at") < at_time(until)) if until else items).select("event_id")
         matrix = features.assemble_feature_matrix(
             cohorts.pair_grid(prep.targets, items), prep.targets, items,
             prep.members, prep.events, prep.log, prep.vocab, per_type,
@@ -285,6 +288,17 @@ def best_scored(scored: DataFrame, k: int = settings.TOP_K) -> DataFrame:
     return top.select("user_id", "event_id", F.col("rank").cast("int"), "score", grade("score").alias("grade"))
 
 
+def tuned_recommendations(build: dict[str, Callable[[], Dataset]], k: int = settings.TOP_K) -> DataFrame:
+    """Tune the ridge, refit it on the training set and recommend, without a validation."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        per_fold = pool.submit(lambda: fold_moments(build["tuning"]()))
+        training = pool.submit(lambda: training_moments(build["training"]()))
+        target = pool.submit(build["target"])
+        tuned = choose_alpha(per_fold.result())
+        _, weights = regression.ridge_solution(training.result(), tuned.best_alpha)
+        return recommend(target.result(), list(weights), k)
+
+
 def run(
     inputs: Inputs,
     output_path: str | None = None,
