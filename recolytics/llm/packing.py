@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers; most text repeats a few hundred thousand words.
 REMEMBERED_WORDS = 400_000
-MARKS = ".,;:!?"  # a single one after a word is a token of its own
+MARKS = punctuation.replace("'", "")  # a run of these after a word is encoded by itself
 
 # One kind of sequence: how many of them, and (length, number of pieces of that length) in order.
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
@@ -55,11 +56,11 @@ class WordEncoder:
             yield np.array(encoding.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode the letters and the mark of plain words many at a time, as one text that is cut again where they end."""
+        """Encode the letters and the marks of plain words many at a time, as one text that is cut again where they end."""
         plain = {}
         for word in words:
             letters = word.rstrip(MARKS)
-            if letters.isalpha() and len(word) - len(letters) < 2:
+            if letters.isalpha():
                 plain[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
         parts = list({part for pair in plain.values() for part in pair if part and part not in self.parts})
         lines = [parts[i : i + 500] for i in range(0, len(parts), 500)]

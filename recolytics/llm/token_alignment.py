@@ -29,7 +29,7 @@ SPACED_WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+|\s+\Z)*|\s+")
 REMEMBERED_WORDS = 300_000
 JOINED_WORDS = 500  # new words that are encoded as one text
 # Characters whose tokens are aligned at once.
-BATCH_CHARACTERS = 1_000_000
+BATCH_CHARACTERS = 300_000
 SIDE = 1 << 32  # a pair of ids is one number: the first id times this, plus the second
 
 
