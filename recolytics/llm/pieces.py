@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 NO_PIECE = (float("-inf"), -1)
+SHORT = (2, 1)
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 1_000_000
 # A word with the spaces before it. No piece goes on past the end of a word.
@@ -38,33 +39,61 @@ class PieceVocabulary:
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)} | {*self.bytes}
         texts = {i: model.id_to_piece(i).replace("▁", " ") for i in ids if i not in special}
         self.pieces = {text: (model.get_score(i), i) for i, text in texts.items()}
-        self.longest = max(map(len, self.pieces))
+        lengths: dict[str, set[int]] = {}
+        for text in self.pieces:
+            lengths.setdefault(text[-3:], {1, 2}).add(len(text))
+        # lengths of the pieces with each ending of three characters, from the longest
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items() if len(ending) == 3}
         self.content = [texts.get(i, "").encode() for i in ids]
         for value, i in enumerate(self.bytes):
             self.content[i] = bytes([value])
         self.known: dict[str, bytes] = {}
+        self.steps: dict[str, list[tuple[float, str, str]] | None] = {}  # of the pieces met so far
         self.allowed: dict[tuple[str, str], bool] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """What is left of a short text after joining neighbours in the order of their scores."""
-        parts = list(text)
+    def merges(self, text: str) -> list[tuple[float, str, str]] | None:
+        """The joins that build a piece: each one's score, and the first and last part after it.
+
+        Neighbours are joined in the order of their scores, the left ones first
+        among equals. None if that order never builds the piece.
+        """
+        parts, steps = list(text), []
         while len(parts) > 1:
-            joined = [(self.pieces.get(a + b, NO_PIECE)[0], -i) for i, (a, b) in enumerate(pairwise(parts))]
-            score, at = max(joined)
+            score, at = max((self.pieces.get(a + b, NO_PIECE)[0], -i) for i, (a, b) in enumerate(pairwise(parts)))
             if score == NO_PIECE[0]:
-                break
-            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
-        return parts
+                return None
+            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            steps.append((score, parts[0], parts[-1]))
+        return steps
 
     def allows(self, before: str, piece: str) -> bool:
-        """Whether the merge order leaves the piece standing to the right of the piece before it."""
-        key = (before, piece)
-        known = self.allowed.get(key)
-        if known is None:
-            if len(self.allowed) > REMEMBERED_PAIRS:
-                self.allowed.clear()
-            known = self.allowed[key] = self.merge(before + piece) == [p for p in key if p]
-        return known
+        """Whether the merge order leaves the piece standing to the right of the piece before it.
+
+        Both are built side by side. They stay apart unless the parts that
+        touch are at some point the best ones to join.
+        """
+        for text in (before, piece):
+            if text not in self.steps:
+                self.steps[text] = self.merges(text)
+        left, right = self.steps[before], self.steps[piece]
+        if left is None or right is None:
+            return False
+        if not before:
+            return True
+        pieces, i, j = self.pieces, 0, 0
+        last, first = before[-1] if left else before, piece[0] if right else piece
+        while True:
+            across = pieces.get(last + first, NO_PIECE)[0]
+            of_left = left[i][0] if i < len(left) else NO_PIECE[0]
+            of_right = right[j][0] if j < len(right) else NO_PIECE[0]
+            if across > of_left and across >= of_right:
+                return False
+            if i == len(left) and j == len(right):
+                return True
+            if of_left >= of_right:
+                last, i = left[i][2], i + 1
+            else:
+                first, j = right[j][1], j + 1
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with the ids of its pieces, in sorted order.
@@ -74,7 +103,7 @@ class PieceVocabulary:
         is the same for all words that begin alike. A character without a
         piece becomes its UTF-8 bytes.
         """
-        pieces, longest = self.pieces, self.longest
+        pieces, lengths, allowed = self.pieces, self.lengths, self.allowed
         start, before = [0], ""  # where the last piece of the path to each character starts
         for word in sorted(words):
             shared = 0
@@ -84,10 +113,15 @@ class PieceVocabulary:
                 shared += 1
             del start[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for at in range(max(0, end - longest), end):
+                for length in lengths.get(word[end - 3 : end], SHORT):
+                    at = end - length
                     piece = word[at:end]
-                    if piece in pieces and self.allows(word[start[at] : at], piece):
-                        break
+                    if piece in pieces and at >= 0:
+                        pair = (word[start[at] : at], piece)
+                        if pair not in allowed:
+                            allowed[pair] = self.allows(*pair)
+                        if allowed[pair]:
+                            break
                 start.append(at)
             ids, end = [], len(word)
             while end:
@@ -101,6 +135,8 @@ class PieceVocabulary:
         """Ids of each text as little-endian 32-bit bytes; empty texts have none."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        if len(self.allowed) > REMEMBERED_PAIRS:
+            self.allowed.clear()
         marked = [MARKED_WORD.findall(" " + text) if text else [] for text in texts]
         new = {w for words in marked for w in words if w not in self.known}
         self.known.update((word, np.array(ids, "<i4").tobytes()) for word, ids in self.segment(new))
