@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolytics.operators.common import materialize
+from recolytics.operators.common import join_dimension, materialize
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, max_labelled: in
 
     Reads page_id and url only. The longest fitting rule decides. Where none
     fits, the verdict comes from trees fitted on at most `max_labelled` of the
-    distinct URLs that a rule decides; if those hold a single verdict, it is
-    that verdict, and without any it is `allow`. Null and malformed URLs have
+    distinct URLs that a rule decides; how often a host or path ending is
+    blocked is counted over all of them. If the rules give a single verdict, it
+    is that verdict, and without any it is `allow`. Null and malformed URLs have
     empty host and path and are judged like any other URL without a rule.
     """
     host, path = host_and_path(F.col("url"))
@@ -98,28 +99,33 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, max_labelled: in
         }
     )
 
-    sample = materialize(
-        featured.where("rule IS NOT NULL")
-        .dropDuplicates(["url"])
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(max_labelled)
-        .withColumn("label", (F.col("rule_verdict") == "block").cast("double")),
-        "labelled-urls",
-    )
-    total, blocked = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    decided = featured.where("rule IS NOT NULL").withColumns({
+        "label": (F.col("rule_verdict") == "block").cast("double"), "h": F.xxhash64("url")
+    })
+    total, blocked, urls = decided.agg(
+        F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0)), F.approx_count_distinct("h")
+    ).first()
     if blocked in (0, total):
         rest = F.lit("block" if blocked else "allow")
         return ruled.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", rest).alias("verdict"))
 
     prior = blocked / total
     statistics = {
-        name: sample.groupBy(name).agg(((F.sum("label") + prior) / (F.count("label") + 1)).alias(f"{name}_blocked"))
+        name: materialize(
+            decided.groupBy(name).agg(((F.sum("label") + prior) / (F.count("label") + 1)).alias(f"{name}_blocked")), name
+        )
         for name in ("suffix", "ending")
     }
+    # the smallest hashes: a range that surely holds enough of them, so that few rows meet to be sorted
+    below = int(-(2**63) + min(1.0, 2 * max_labelled / urls) * (2**64 - 1))
+    sample = materialize(
+        decided.where(F.col("h") <= F.lit(min(below, 2**63 - 1))).dropDuplicates(["url"]).orderBy("h", "url").limit(max_labelled),
+        "labelled-urls",
+    )
 
     def vectors(rows: DataFrame) -> DataFrame:
-        for name, blocked_share in statistics.items():  # no more rows than the bounded sample has
-            rows = rows.join(F.broadcast(blocked_share), name, "left").fillna(prior, [f"{name}_blocked"])
+        for name, blocked_share in statistics.items():
+            rows = join_dimension(rows, blocked_share, name).fillna(prior, [f"{name}_blocked"])
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
     model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(vectors(sample))
