@@ -23,7 +23,8 @@ MIN_COSINE = 0.98
 SHARD_ROWS = 20_000
 QUERY_ROWS = 5_000
 FIRST_BEAM = 24
-# Queries of each task that are also answered by brute force, and the share of their links that must be found.
+# Queries of each task that are also answered by brute force, and the share of a query's links to other
+# vectors that must be found, on average over these queries.
 AUDITED = 64
 AUDIT_RECALL = 0.98
 # Single precision may lose a link this close to the threshold; it is verified in double precision.
@@ -31,8 +32,10 @@ MARGIN = 1e-5
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors, each scaled by a power of two so that its norm neither overflows nor vanishes."""
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return np.asarray(flat, np.float64).reshape(len(column), -1)
+    rows = np.asarray(flat, np.float64).reshape(len(column), -1)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -59,6 +62,13 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = new
 
 
+def _recall(graph: VectorGraph, asked: np.ndarray, near: np.ndarray, least: float, width: int) -> float:
+    """Mean share of each query's links, marked in `near`, that beams of `width` find."""
+    found = np.zeros_like(near)
+    found[graph.within(asked, least, width)] = True
+    return float(np.mean((found & near).sum(axis=1) / near.sum(axis=1)))
+
+
 def _query(least: float):
     """Count every query's links in one shard, and return a forest that connects what they connect."""
 
@@ -67,8 +77,9 @@ def _query(least: float):
         asked, own = _matrix(queries["vector"]), queries["id"].to_numpy()
         unit, width = _unit(asked), FIRST_BEAM
         audit = np.random.default_rng(3).permutation(len(own))[:AUDITED]
-        expected = (unit[audit] @ graph.vectors.T >= least).sum()
-        while width < len(ids) and len(graph.within(unit[audit], least, width)[0]) < AUDIT_RECALL * expected:
+        near = (unit[audit] @ graph.vectors.T >= least + MARGIN) & (own[audit][:, None] != ids)
+        audit, near = audit[near.any(axis=1)], near[near.any(axis=1)]
+        while len(audit) and width < len(ids) and _recall(graph, unit[audit], near, least - MARGIN, width) < AUDIT_RECALL:
             width *= 2
         q, v = graph.within(unit, least - MARGIN, width)
         cosine = np.einsum("nd,nd->n", asked[q], vectors[v]) / (
