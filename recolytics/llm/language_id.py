@@ -184,18 +184,19 @@ def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_languages(labelled: DataFrame) -> tuple[ByteGRU, list[str]] | None:
     """Train on a bounded sample of rows with text and lang; None if there are none.
 
-    The sample has, for each language, the MAX_DOCUMENTS documents of smallest
-    text hash and at most MAX_WORDS words from all over each of them.
+    The sample has, for each language, the MAX_DOCUMENTS distinct texts of
+    smallest hash and at most MAX_WORDS words from all over each of them.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("h"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = rows.select("lang", "h").withColumn("nth", nth).where(F.col("nth") <= MAX_DOCUMENTS).select("lang", "h")
-    sample = rows.join(F.broadcast(chosen.distinct()), ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"])
-    texts = sample.select("lang", "text").mapInArrow(_sample_words, "lang string, words array<string>").collect()
-    languages = sorted({r["lang"] for r in texts if r["words"]})
+    texts = rows.select("lang", "h").distinct()
+    chosen = texts.withColumn("nth", nth).where(F.col("nth") <= MAX_DOCUMENTS).select("lang", "h")
+    sample = rows.join(F.broadcast(chosen), ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"])
+    learned = sample.select("lang", "text").mapInArrow(_sample_words, "lang string, words array<string>").collect()
+    languages = sorted({r["lang"] for r in learned if r["words"]})
     if not languages:
         return None
-    words = sorted((w, languages.index(r["lang"])) for r in texts for w in r["words"])
+    words = sorted((w, languages.index(r["lang"])) for r in learned for w in r["words"])
     return train(words, len(languages)), languages
 
 

@@ -130,6 +130,18 @@ def test_pieces_spell_the_text_and_follow_the_merge_order():
             assert found == library.encode(text)
 
 
+def test_pieces_of_words_made_of_pieces_equal_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = _tokenizer(pieces.VOCABULARY_FILE), random.Random(12)
+    coder, library = pieces.PieceVocabulary(path), SentencePieceProcessor(model_file=path)
+    parts = [p.strip() for p in sorted(coder.pieces) if p.strip() and "▁" not in p]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(3000)]  # made up
+    texts += [letter * n for letter in "aelos=-0" for n in range(1, 40)]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text), text
+
+
 def test_shards_only_lose_rows_to_a_new_shard(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "CAST(NULL AS STRING) AS text")
     rows = sharding.assign_shards(docs, [1.0, 1.0, 2.0]).collect()
@@ -149,6 +161,16 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_every_ruled_url_counts_towards_the_endings(spark):
+    # made up: one ending is blocked, another allowed, and the trees see only a few of the URLs
+    urls = [f"http://a{i}.com/{'de' if i % 2 else 'fr'}/{i}.{'exe' if i % 2 else 'txt'}" for i in range(400)]
+    urls += [None, *(f"http://b{i}.net/x/{i}.{'exe' if i % 2 else 'txt'}" for i in range(40))]
+    pages = spark.createDataFrame([(i, u, "x", 1.0) for i, u in enumerate(urls)], "page_id long, url string, ending string, label double")
+    rows = {r.page_id: r for r in url_filter.judge_urls(pages, max_labelled=60).collect()}
+    assert len(rows) == len(urls)
+    assert [rows[i].verdict for i in range(401, 441)] == ["block" if (i - 401) % 2 else "allow" for i in range(401, 441)]
+
+
 def test_automaton_probabilities_sum_to_one():
     words = {b"a": 6, b"b": 3, language_model.END: 2}
     total, distinct = 11, 3
@@ -232,6 +254,24 @@ def test_vector_links_match_brute_force(spark):
     assert sum(links.values()) >= 0.95 * expected.sum()
 
 
+def test_very_large_and_very_small_vectors_are_linked(spark):
+    vectors = [[1e200, 2e200], [2e200, 4e200], [1e-200, 2e-200], [3.0, 6.0], [-1e200, 1e200], [5e-324, 0.0]]
+    rows = [(i, v, "a") for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        **{i: (3, 0) for i in range(4)}, 4: (0, 4), 5: (0, 5)
+    }
+
+
+def test_copies_of_one_text_do_not_fill_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_DOCUMENTS", 3)
+    seen = []
+    monkeypatch.setattr(language_id, "train", lambda words, languages: seen.extend(words))
+    texts = ["copy"] * 50 + ["first", "second"]
+    language_id.fit_languages(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    assert seen == [("copy", 0), ("first", 0), ("second", 0)]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = language_id.identify_languages(docs).where("held_out").join(docs, "doc_id")
