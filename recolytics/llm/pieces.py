@@ -12,9 +12,11 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ class PieceVocabulary:
             lengths.setdefault(text[-3:], {1, 2}).add(len(text))
         # lengths of the pieces with each ending of three characters, from the longest
         self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items() if len(ending) == 3}
-        self.content = [texts.get(i, "").encode() for i in ids]
-        for value, i in enumerate(self.bytes):
-            self.content[i] = bytes([value])
+        of_byte = {i: bytes([value]) for value, i in enumerate(self.bytes)}
+        self.content = pa.array([of_byte.get(i, texts.get(i, "").encode()) for i in ids], pa.large_binary())
         self.known: dict[str, bytes] = {}
         self.steps: dict[str, list[tuple[float, str, str]] | None] = {}  # of the pieces met so far
         self.allowed: dict[tuple[str, str], bool] = {}
@@ -139,12 +140,17 @@ class PieceVocabulary:
             self.allowed.clear()
         marked = [MARKED_WORD.findall(" " + text) if text else [] for text in texts]
         new = {w for words in marked for w in words if w not in self.known}
-        self.known.update((word, np.array(ids, "<i4").tobytes()) for word, ids in self.segment(new))
+        self.known.update((word, pack(f"<{len(ids)}i", *ids)) for word, ids in self.segment(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in marked]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids, without the space that stands before the first word."""
-        return b"".join(map(self.content.__getitem__, ids)).decode(errors="replace")[1:]
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the space that stands before the first word."""
+        lists = lists.fill_null([])
+        spelt = self.content.take(lists.flatten())
+        _, ends, content = spelt.buffers()
+        ends = np.frombuffer(ends, np.int64, len(spelt) + 1, 8 * spelt.offset)[np.cumsum([0, *pc.list_value_length(lists).to_pylist()])]
+        raw = content.to_pybytes() if content else b""
+        return [raw[start:end].decode(errors="replace")[1:] for start, end in pairwise(ends.tolist())]
 
 
 _vocabularies: dict[str, PieceVocabulary] = {}  # of this Python worker, for all its tasks
@@ -181,7 +187,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
-                texts = [_vocabulary(vocabulary).decode(ids or ()) for ids in part["piece_ids"].to_pylist()]
+                texts = _vocabulary(vocabulary).decode(part["piece_ids"])
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)

@@ -66,7 +66,7 @@ def piece_side(path: str) -> Side:
 
     model = SentencePieceProcessor(model_file=path)
     # the model puts the first space before a text itself
-    return Side(lambda words: model.encode([w[1:] for w in words], num_threads=1), PieceVocabulary(path).content)
+    return Side(lambda words: model.encode([w[1:] for w in words], num_threads=1), PieceVocabulary(path).content.to_pylist())
 
 
 class TokenizerPair:

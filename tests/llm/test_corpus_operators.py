@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -125,7 +126,7 @@ def test_pieces_spell_the_text_and_follow_the_merge_order():
     coder, library = pieces.PieceVocabulary(path), SentencePieceProcessor(model_file=path)
     for text, ids in zip(TEXTS[1:], coder.encode(TEXTS[1:]), strict=True):
         found = np.frombuffer(ids, "<i4").tolist()
-        assert coder.decode(found) == text
+        assert coder.decode(pa.array([None, found, []], pa.list_(pa.int32()))) == ["", text, ""]
         if "▁" not in text:  # the library takes this sign for a space
             assert found == library.encode(text)
 
