@@ -371,15 +371,20 @@ def ndcg_exponential(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ndcg_per_member(spark: SparkSession, path: str) -> DataFrame:
-    """Exponential NDCG@20 of each target member's validation events ranked by popularity."""
-    return ranking.ndcg(
-        _popularity_list(_inputs(spark, path)),
+    """Exponential NDCG@20 of each target member's validation events ranked by popularity.
+
+    Null for members without a label above 0, and for all if no event starts in the window.
+    """
+    inputs = _inputs(spark, path)
+    found = ranking.ndcg(
+        _popularity_list(inputs),
         "label",
         [F.col("score").desc(), F.col("event_id").asc()],
         settings.TOP_K,
         ranking.EXPONENTIAL,
         by=["user_id"],
     )
+    return inputs.targets.select("user_id").distinct().join(found, "user_id", "left")
 
 
 def ranking_comparison(spark: SparkSession, path: str) -> DataFrame:
@@ -625,7 +630,8 @@ def build_training_sets(spark: SparkSession, path: str) -> DataFrame:
     return pipeline.datasets_long(pipeline.build_datasets(prep))
 
 
-def _tuned_validation(spark: SparkSession, path: str, alphas, graded: bool) -> DataFrame:
+def _tuned_on_past(spark: SparkSession, path: str, alphas) -> tuple[pipeline.Tuning, pipeline.Dataset]:
+    """The ridge tuned on the actions before the validation window, and the validation set."""
     from concurrent.futures import ThreadPoolExecutor
 
     prep = pipeline.prepare(_inputs(spark, path))
@@ -633,8 +639,12 @@ def _tuned_validation(spark: SparkSession, path: str, alphas, graded: bool) -> D
     with ThreadPoolExecutor(max_workers=2) as pool:
         per_fold = pool.submit(lambda: pipeline.fold_moments(build["tuning"]()))
         validation = pool.submit(build["validation"])
-        tuned = pipeline.choose_alpha(per_fold.result(), alphas)
-        ndcg = pipeline.validation_ndcg(validation.result(), tuned.weights, graded=graded)
+        return pipeline.choose_alpha(per_fold.result(), alphas), validation.result()
+
+
+def _tuned_validation(spark: SparkSession, path: str, alphas, graded: bool) -> DataFrame:
+    tuned, validation = _tuned_on_past(spark, path, alphas)
+    ndcg = pipeline.validation_ndcg(validation, tuned.weights, graded=graded)
     return spark.createDataFrame([(tuned.best_alpha, ndcg)], "best_alpha double, ndcg_at_20 double")
 
 
@@ -648,6 +658,12 @@ def validate_with_graded_labels(spark: SparkSession, path: str) -> DataFrame:
     return _tuned_validation(spark, path, settings.GRADED_ALPHA_GRID, graded=True)
 
 
+def ndcg_of_tuned_model_per_member(spark: SparkSession, path: str) -> DataFrame:
+    """NDCG@20 of the tuned ridge for each validation member, to see whom it serves well or badly."""
+    tuned, validation = _tuned_on_past(spark, path, settings.ALPHA_GRID)
+    return pipeline.member_ndcg(validation, tuned.weights)
+
+
 def refit_and_recommend(spark: SparkSession, path: str) -> DataFrame:
     """Refit the tuned ridge on the training set; top 20 graded events per target member."""
     return pipeline.tuned_recommendations(pipeline.dataset_builders(pipeline.prepare(_inputs(spark, path))))
@@ -672,6 +688,14 @@ def recommend_with_damped_factorization(spark: SparkSession, path: str) -> DataF
     return pipeline.run(_inputs(spark, path), output_path=out, label_bounds=settings.LABEL_BOUNDS)
 
 
+def recommend_unapplied_events(spark: SparkSession, path: str) -> DataFrame:
+    """As recommend_upcoming_events, without the events that a member has already applied to."""
+    from recolytics.operators.common import work_path
+
+    out = work_path(spark, "submissions")
+    return pipeline.run(_inputs(spark, path), output_path=out, skip_applied=True)
+
+
 # ---------------------------------------------------------------- streaming
 
 def _log_source(path: str) -> str:

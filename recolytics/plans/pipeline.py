@@ -60,6 +60,8 @@ class Dataset:
     sums: Callable[[int], dict[object, regression.Moments]] | None = None
     # smallest and largest filled-in label, where labels are kept within bounds
     label_range: tuple[float, float] | None = None
+    # the members of a labelled grid, also where it has no events
+    users: DataFrame | None = None
 
 
 def prepare(inputs: Inputs) -> Prepared:
@@ -111,7 +113,7 @@ def _labelled(
         sums = partial(grid_sums.grid_moments, users, items, sides, model) if model.mean is not None else None
     matrix = features.join_sides(labelled, sides, carry=["label"])
     fold = lambda folds: grid_sums.fold_ends(users, items, folds).of_pair()
-    return Dataset(name, matrix, features.feature_columns(matrix), True, fold, sums, label_range)
+    return Dataset(name, matrix, features.feature_columns(matrix), True, fold, sums, label_range, users)
 
 
 def build_datasets(prep: Prepared, only: Sequence[str] = DATASETS, **options) -> dict[str, Dataset]:
@@ -140,6 +142,7 @@ def dataset_builders(
     overlap: bool = False,
     label_bounds: tuple[float, float] | None = None,
     until: str | None = None,
+    skip_applied: bool = False,
 ) -> dict[str, Callable[[], Dataset]]:
     """One function per dataset that builds it; they share nothing and may run concurrently.
 
@@ -147,8 +150,11 @@ def dataset_builders(
     counts ignore the action's type; with `overlap=True` the history and label
     parts of a split by ratio have the same size and overlap. With `label_bounds`
     the factorization is damped until all its labels lie within them. The target
-    set's events start before `until`, if it is given.
+    set's events start before `until`, if it is given. With `skip_applied` it has
+    no event that the member has applied to; this needs counts per type.
     """
+    if skip_applied and not per_type:
+        raise ValueError("skip_applied needs action counts per type")
     mf = dict(mf or {})
     mf.setdefault("seed", seed)
     before = cohorts.history_before(prep.log, validation_cutoff)
@@ -179,6 +185,8 @@ def dataset_builders(
             cohorts.pair_grid(prep.targets, items), prep.targets, items,
             prep.members, prep.events, prep.log, prep.vocab, per_type,
         )
+        if skip_applied:
+            matrix = matrix.where(F.col(f"p_count_type_{settings.APPLICATION}") == 0)
         return Dataset("target", matrix, features.feature_columns(matrix), False)
 
     return {"tuning": tuning, "validation": validation, "training": training, "target": target}
@@ -277,6 +285,17 @@ def scored_ndcg(scored: DataFrame, graded: bool = False, k: int = settings.TOP_K
     return None if result is None else result["ndcg"]
 
 
+def member_ndcg(validation: Dataset, weights: Sequence[float], k: int = settings.TOP_K) -> DataFrame:
+    """Exponential NDCG@k of each validation member's own events ranked by model score, with graded labels.
+
+    Null for members without an event or without a grade above 0.
+    """
+    scored = score(validation, weights).select("user_id", "event_id", "score", grade("label").alias("label"))
+    order = [F.col("score").desc(), "event_id"]
+    found = ranking.ndcg(scored, "label", order, k, ranking.EXPONENTIAL, by=["user_id"])
+    return validation.users.select("user_id").join(found, "user_id", "left")
+
+
 def recommend(target: Dataset, weights: Sequence[float], k: int = settings.TOP_K) -> DataFrame:
     """Score the target grid, keep the best k per member and grade each score 0..3."""
     return best_scored(score(target, weights), k)

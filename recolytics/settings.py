@@ -32,6 +32,9 @@ LABEL_BOUNDS = (0.5, 3.5)
 # Percentile of summed action weight an event needs to count as popular.
 POPULAR_PERCENTILE = 0.9
 
+# Action type of an application; 1 is a view and 2 a bookmark.
+APPLICATION = 3
+
 # Gender text encoded as 0; anything else, null included, is 1.
 FEMALE = "女性"
 # Residence given to members without one.
