@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolytics.operators.cohorts import cohort_actions, pair_grid
+from recolytics.operators.cohorts import cohort_actions, pair_rows_with
 
 
 def strongest_action(actions: DataFrame) -> DataFrame:
@@ -23,15 +23,20 @@ def attach_labels(users: DataFrame, items: DataFrame, label_actions: DataFrame,
     """Every pair of users × items with its strongest action in `label_actions`; 0 when unobserved.
 
     The log is first reduced to these members and events, then to one row per
-    pair, before the join onto the grid.
+    pair, before it meets the grid.
     """
-    observed = (
+    members, events = users.select("user_id").distinct(), items.select("event_id").distinct()
+    return pair_rows_with(members, events, acted_labels(users, items, label_actions, "_best")).select(
+        "user_id", "event_id", F.coalesce("_best", F.lit(0)).cast("int").alias(name)
+    )
+
+
+def acted_labels(users: DataFrame, items: DataFrame, label_actions: DataFrame, name: str = "label") -> DataFrame:
+    """The pairs of users × items with actions in `label_actions`, each with its strongest one; 0 if no type is known."""
+    return (
         cohort_actions(label_actions, users, items)
         .groupBy("user_id", "event_id")
-        .agg(F.max("action_type").alias("_best"))
-    )
-    return pair_grid(users, items).join(observed, ["user_id", "event_id"], "left").select(
-        "user_id", "event_id", F.coalesce("_best", F.lit(0)).cast("int").alias(name)
+        .agg(F.coalesce(F.max("action_type"), F.lit(0)).cast("int").alias(name))
     )
 
 
