@@ -91,15 +91,18 @@ def ndcg(
     form: str = EXPONENTIAL,
     by: Sequence[str] = (),
     name: str = "ndcg",
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """DCG of the given ranking divided by the DCG of the ideal one (labels descending).
 
     Both use the first k rows, or all rows if fewer. Null when the ideal DCG is 0.
     The ideal order is by label alone, so it needs no score; equal labels give
-    equal gains, so the sum does not depend on how ties are broken.
+    equal gains, so the sum does not depend on how ties are broken. Where `df`
+    has only the rows that the ranking begins with, `labels` has those that the
+    ideal order begins with.
     """
     model = dcg(df, label, order, k, [form], by).withColumnRenamed(f"dcg_{form}", "_model")
-    ideal = dcg(df.select(*by, label), label, [F.col(label).desc()], k, [form], by)
+    ideal = dcg((labels or df).select(*by, label), label, [F.col(label).desc()], k, [form], by)
     ideal = ideal.withColumnRenamed(f"dcg_{form}", "_ideal")
     if by:
         joined = model.join(ideal, list(by), "outer")
@@ -117,9 +120,13 @@ def compare_rankings(
     score: str,
     order: Sequence[str | Column],
     k: int = settings.TOP_K,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """For ranks 1..min(k, n): the ideal label, and the label and score the ranking placed there."""
-    ideal = first_k(df.select(label), [F.col(label).desc()], k).select(
+    """For ranks 1..min(k, n): the ideal label, and the label and score the ranking placed there.
+
+    `labels` is as in `ndcg`.
+    """
+    ideal = first_k((labels or df).select(label), [F.col(label).desc()], k).select(
         "rank", F.col(label).alias("ideal_label")
     )
     model = first_k(df, order, k).select("rank", F.col(label).alias("model_label"), F.col(score).alias("model_score"))

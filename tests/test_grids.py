@@ -1,14 +1,18 @@
-"""Work on grids of members and events: the pairs stay where they are made.
+"""Work on grids of members and events: the pairs stay where they are made, and short lists do without them.
 
-Every member and event in this module is made up for the tests.
+Every member, event and action in this module is made up for the tests.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from recolytics.operators import cohorts, factorization
+from recolytics.operators import cohorts, factorization, ranking, ratings
+from recolytics.plans import jobs
+from recolytics.sources.tables import ACTION_LOG, EVENT_CATALOG, TARGET_MEMBERS, Inputs
 
 
 @pytest.fixture
@@ -53,3 +57,19 @@ def test_known_pairs_meet_the_grid_without_a_shuffle_of_it(spark, cohort):
     rows = {(r.user_id, r.event_id): (r.a, r.b) for r in grid.collect()}
     assert len(rows) == 30
     assert {k: v for k, v in rows.items() if v != (None, None)} == {(1, 50): (7, None), (1, 52): (8, 1), (5, 54): (None, 2)}
+
+
+def test_popularity_lists_hold_k_events_for_each_member_and_rank_as_all_pairs_do(spark):
+    day = dt.datetime(2017, 9, 19)
+    none = dict.fromkeys(f.name for f in EVENT_CATALOG.fields)
+    events = spark.createDataFrame([tuple({**none, "event_id": e, "event_start_at": day}.values()) for e in range(9)], EVENT_CATALOG)
+    acts = [(u, (u * u) % 9, dt.datetime(2017, 9, 10 + u), 1 + u % 3, None, None) for u in range(15)]
+    inputs = Inputs(spark.createDataFrame(acts, ACTION_LOG), events, None, spark.createDataFrame([(u,) for u in range(15)], TARGET_MEMBERS))
+    ranked, labels = jobs._popularity_lists(inputs, 3)
+    assert ranked.count() == 15 * 3
+    later = cohorts.actions_from(inputs.actions, "2017-09-18 00:00:00")
+    weights = cohorts.history_before(inputs.actions, "2017-09-18 00:00:00").groupBy("event_id").agg(F.sum("action_type").alias("score"))
+    pairs = ratings.attach_labels(inputs.targets, events, later).join(weights, "event_id", "left").fillna(0, ["score"])
+    for by in ([], ["user_id"]):
+        expected = ranking.ndcg(pairs, "label", jobs.popularity_order(), 3, by=by).collect()
+        assert sorted(ranking.ndcg(ranked, "label", jobs.popularity_order(), 3, by=by, labels=labels).collect()) == sorted(expected)
