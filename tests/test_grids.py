@@ -10,9 +10,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from recolytics.operators import cohorts, factorization, ranking, ratings
-from recolytics.plans import jobs
-from recolytics.sources.tables import ACTION_LOG, EVENT_CATALOG, TARGET_MEMBERS, Inputs
+from recolytics.operators import cohorts, factorization, ranking, ratings, regression
+from recolytics.plans import jobs, pipeline
+from recolytics.sources.tables import ACTION_LOG, EVENT_CATALOG, TARGET_MEMBERS, Inputs, load_inputs
 
 
 @pytest.fixture
@@ -73,3 +73,16 @@ def test_popularity_lists_hold_k_events_for_each_member_and_rank_as_all_pairs_do
     for by in ([], ["user_id"]):
         expected = ranking.ndcg(pairs, "label", jobs.popularity_order(), 3, by=by).collect()
         assert sorted(ranking.ndcg(ranked, "label", jobs.popularity_order(), 3, by=by, labels=labels).collect()) == sorted(expected)
+
+
+def test_scores_from_sides_equal_those_of_the_wide_rows(spark, sf0001):
+    build = pipeline.dataset_builders(pipeline.prepare(load_inputs(spark, sf0001)), mf={"passes": 1}, skip_applied=True)
+    for name in ("validation", "target"):
+        ds = build[name]()
+        weights = [(-1) ** i / (i + 2) for i in range(len(ds.feature_cols))]
+        wide = ds.matrix.withColumn("expected", regression.linear_score(ds.feature_cols, weights, 0.5))
+        narrow = pipeline.score(ds, weights, 0.5)
+        assert len(narrow.columns) < 5
+        both = narrow.select("user_id", "event_id", "score").join(wide, ["user_id", "event_id"], "full")
+        far = F.coalesce(F.abs(F.col("score") - F.col("expected")) > 1e-6, F.lit(True))
+        assert both.count() == wide.count() > 0 and both.where(far).count() == 0
