@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from recolytics.operators import cleaning
 from recolytics.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -60,3 +61,33 @@ def test_the_grid_is_built_once(spark, sf0001, name):
     text = plan(getattr(jobs, name)(spark, sf0001))
     tree = text.split("\n(1) ")[0]
     assert tree.count("BroadcastNestedLoopJoin") == 1
+
+
+def shuffled_columns(df) -> list[str]:
+    """The columns that each shuffle of the plan moves."""
+    nodes = plan(df).split("\n\n")
+    return [n for n in nodes if ") Exchange\n" in n]
+
+
+def test_enrichment_shuffles_the_log_before_it_has_event_columns(spark):
+    actions = spark.createDataFrame(
+        [(u, u % 2, None, 1, None, None) for u in range(6)],
+        "user_id long, event_id long, time_stamp timestamp_ntz, action_type int, num_of_people long, total_price double",
+    )
+    limits = ", ".join(f"{c} double" for c in cleaning.AGE_LIMITS + cleaning.PRICES)
+    events = spark.createDataFrame(
+        [(e, *[1.0] * 6, None, None, "東京都", "wine") for e in range(2)],
+        f"event_id long, {limits}, event_start_at timestamp_ntz, first_published_at timestamp_ntz, prefecture string, interest string",
+    )
+    members = spark.createDataFrame(
+        [(u, 30.0, 0, "東京都", None) for u in range(6)], "user_id long, age double, gender int, residence string, created_on timestamp_ntz"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = cleaning.enrich_actions(actions, events, members, max_broadcast_rows=3)
+        moved = shuffled_columns(out)
+        assert any("action_type" in m for m in moved)
+        assert not [m for m in moved if "interest" in m]
+        assert out.where("interest = 'wine' AND age = 30").count() == 6
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
