@@ -33,7 +33,7 @@ from pyspark.storagelevel import StorageLevel
 from recolytics import settings
 from recolytics.functions.columns import dot
 from recolytics.operators.cohorts import pair_rows
-from recolytics.operators.common import work_path
+from recolytics.operators.common import materialize, work_path
 
 FACTOR_SCHEMA = "id bigint, bias double, factors array<double>"
 
@@ -403,7 +403,11 @@ def training_curve(
     seed: int = settings.SEED,
     store: str | None = None,
 ) -> list[tuple[int, float]]:
-    """Fit and measure √Σ residual² over the ratings after every pass: [(pass, root_sse)]."""
+    """Fit and measure √Σ residual² over the ratings after every pass: [(pass, root_sse)].
+
+    The ratings are written once, since every pass measures all of them again.
+    """
+    ratings = materialize(ratings, "curve-ratings")
     curve: list[tuple[int, float]] = []
 
     def measure(k: int, model: FactorModel) -> None:

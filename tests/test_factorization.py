@@ -80,3 +80,17 @@ def test_held_out_ratings_beat_the_mean(spark):
     fitted = factorization.reconstruction_error(test, model).first().rmse
     flat = factorization.reconstruction_error(test, zero_model(spark, model.mean)).first().rmse
     assert fitted < 0.5 * flat
+
+
+def test_training_curve_reads_its_ratings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    pairs = spark.createDataFrame([(u, e, 1 + (u + e) % 3) for u in range(5) for e in range(4)], "user_id long, event_id long, rating int")
+    curve = factorization.training_curve(pairs.mapInPandas(counted, pairs.schema), passes=3)
+    assert len(curve) == 3
+    assert read.value == 20
