@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from recolytics.operators import cleaning
+from recolytics.operators import cleaning, ratings
 from recolytics.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -91,3 +91,11 @@ def test_enrichment_shuffles_the_log_before_it_has_event_columns(spark):
         assert out.where("interest = 'wine' AND age = 30").count() == 6
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pivot_moves_narrow_ratings_only(spark):
+    rated = spark.createDataFrame([(1, 7, 3), (1, 8, 1), (2, 8, 2)], "user_id long, event_id long, rating int")
+    wide = ratings.pivot_ratings(rated, [7, 8])
+    moved = shuffled_columns(wide)
+    assert len(moved) == 1 and "rating" in moved[0]
+    assert {tuple(r) for r in wide.collect()} == {(1, 3, 1), (2, 0, 2)}
