@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from recolytics.operators import cohorts, factorization, ranking, ratings, regression
+from recolytics.operators import best_events, cohorts, factorization, ranking, ratings, regression
 from recolytics.plans import jobs, pipeline
 from recolytics.sources.tables import ACTION_LOG, EVENT_CATALOG, TARGET_MEMBERS, Inputs, load_inputs
 
@@ -94,3 +94,30 @@ def test_scores_from_sides_equal_those_of_the_wide_rows(spark, sf0001):
         both = narrow.select("user_id", "event_id", "score").join(wide, ["user_id", "event_id"], "full")
         far = F.coalesce(F.abs(F.col("score") - F.col("expected")) > 1e-6, F.lit(True))
         assert both.count() == wide.count() > 0 and both.where(far).count() == 0
+
+
+@pytest.mark.parametrize("skip_applied", [False, True])
+def test_best_events_are_those_of_all_pairs(spark, sf0001, monkeypatch, skip_applied):
+    monkeypatch.setattr(best_events, "MEMBERS_AT_ONCE", 4)
+    monkeypatch.setattr(best_events, "EVENTS_AT_ONCE", 5)
+    build = pipeline.dataset_builders(pipeline.prepare(load_inputs(spark, sf0001)), mf={"passes": 1}, skip_applied=skip_applied)
+    for name in ("validation", "target"):
+        ds = build[name]()
+        weights = [(-1) ** i / (i + 2) for i in range(len(ds.feature_cols))]
+        pairs = pipeline.score(ds, weights)
+        order = [F.col("score").desc(), "event_id"]
+        few = pipeline.best_of_members(ds, weights, 2)
+        pairs = pairs.select(few.columns)
+        assert few.count() <= 2 * pairs.select("user_id").distinct().count() < pairs.count()
+        assert sorted(few.collect()) == sorted(ranking.top_k(pairs, ["user_id"], order, 2).drop("rank").collect())
+        if ds.has_label:
+            highest = ranking.top_k(pairs, ["user_id"], [F.col("label").desc(), "event_id"], 2).select("user_id", "event_id", "label")
+            assert sorted(ds.highest(2).select("user_id", "event_id", "label").collect()) == sorted(highest.collect())
+
+
+def test_equal_values_go_to_the_smaller_event_in_every_block(spark, monkeypatch):
+    monkeypatch.setattr(best_events, "EVENTS_AT_ONCE", 3)
+    members = spark.createDataFrame([(1, 0.0, 1.0, [7, 99]), (2, 0.0, -1.0, None)], "user_id long, bias double, f0 double, without array<long>")
+    events = spark.createDataFrame([(e, 0.0, float(e == 7)) for e in range(10)], "event_id long, bias double, f0 double")
+    found = best_events.best_events(members, events, best_events.factor_value(1), 2).collect()
+    assert sorted((r.user_id, r.event_id, r["rank"]) for r in found) == [(1, 0, 1), (1, 1, 2), (2, 0, 1), (2, 1, 2)]
